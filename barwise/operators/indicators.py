@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barwise.functions import minutes_between
+from barwise.session import ship_library
 
 
 def series_window(key: str = "asset_id", order: tuple[str, ...] = ("date",)) -> Window:
@@ -68,6 +69,7 @@ def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, price:
         out["macd_hist"] = line - sig
         return out
 
+    ship_library(df.sparkSession)
     result = df.groupBy("asset_id").applyInPandas(per_asset, schema=schema)
     # Python returns NaN for "no value yet"; the table model uses null.
     return result.select(
