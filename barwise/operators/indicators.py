@@ -21,17 +21,18 @@ def series_window(key: str = "asset_id", order: tuple[str, ...] = ("date",)) ->
     return Window.partitionBy(key).orderBy(*order)
 
 
-def ema_values(x: np.ndarray, span: float) -> np.ndarray:
+def ema_values(x: np.ndarray, span: float, start: float = float("nan")) -> np.ndarray:
     """e0 = x0; e_t = (1 - a) e_(t-1) + a x_t with a = 2 / (span + 1).
 
     No warm-up, bias correction or reset at gaps. A missing value leaves the average where it
     was (its output repeats the last average); rows before the first value stay missing.
+    ``start`` continues an average kept from earlier rows (the state of an incremental run).
     """
     a = 2.0 / (span + 1.0)
     b = 1.0 - a
     out = np.full(len(x), np.nan)
-    e = np.nan
-    started = False
+    e = start
+    started = bool(np.isfinite(start))
     for i, v in enumerate(x):
         if np.isfinite(v):
             e = (b * e + a * v) if started else v
@@ -43,24 +44,42 @@ def ema_values(x: np.ndarray, span: float) -> np.ndarray:
 MACD_COLUMNS = ("ema12", "ema26", "macd", "macd_signal", "macd_hist")
 
 
-def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, price: str = "close") -> DataFrame:
+def macd(
+    df: DataFrame,
+    fast: int = 12,
+    slow: int = 26,
+    signal: int = 9,
+    price: str = "close",
+    state: DataFrame | None = None,
+) -> DataFrame:
     """Add ema12, ema26, macd = ema12 - ema26, its span-9 average and the histogram.
 
     The averages are recurrences, which no window aggregate computes exactly, so each asset's
     series runs through one vectorised pass in a grouped Arrow function. Only the columns in
-    ``df`` travel to Python; select them before calling.
+    ``df`` travel to Python; select them before calling. ``state`` (asset_id, ema12, ema26,
+    macd_signal) continues each asset's averages from values kept by an earlier run.
     """
     out_fields = [f for f in df.schema.fields] + [StructField(c, DoubleType()) for c in MACD_COLUMNS]
     schema = StructType(out_fields)
     columns = list(df.columns)
+    rows = df
+    if state is not None:
+        rows = df.join(
+            state.select("asset_id", *[F.col(c).alias(f"_s_{c}") for c in ("ema12", "ema26", "macd_signal")]),
+            "asset_id", "left",
+        )
 
     def per_asset(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
         x = pdf[price].to_numpy(dtype="float64", na_value=np.nan)
-        e_fast = ema_values(x, fast)
-        e_slow = ema_values(x, slow)
+        init = {c: float("nan") for c in ("ema12", "ema26", "macd_signal")}
+        for c in init:
+            if f"_s_{c}" in pdf.columns and pd.notna(pdf[f"_s_{c}"].iloc[0]):
+                init[c] = float(pdf[f"_s_{c}"].iloc[0])
+        e_fast = ema_values(x, fast, init["ema12"])
+        e_slow = ema_values(x, slow, init["ema26"])
         line = e_fast - e_slow
-        sig = ema_values(line, signal)
+        sig = ema_values(line, signal, init["macd_signal"])
         out = pdf[columns].copy()
         out["ema12"] = e_fast
         out["ema26"] = e_slow
@@ -70,7 +89,7 @@ def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, price:
         return out
 
     ship_library(df.sparkSession)
-    result = df.groupBy("asset_id").applyInPandas(per_asset, schema=schema)
+    result = rows.groupBy("asset_id").applyInPandas(per_asset, schema=schema)
     # Python returns NaN for "no value yet"; the table model uses null.
     return result.select(
         *columns, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in MACD_COLUMNS]
