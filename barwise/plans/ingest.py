@@ -51,3 +51,47 @@ def clean_uploaded_bars(spark: SparkSession, data_dir: str, output_dir: str | No
     out = output_dir or new_output_dir(spark, "clean_uploads")
     write_parquet(cleaned_uploads(spark, data_dir), f"{out}/cleaned_uploads")
     return spark.read.parquet(f"{out}/cleaned_uploads")
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str, late_minutes: float = 24 * 60.0) -> DataFrame:
+    """Per vendor feed: delivered batches, reloads and row-count mismatches, rows, and how
+    late rows arrive (minutes from a bar's start to its batch's arrival).
+
+    Lateness quantiles are approximate (a bounded-memory sketch per feed, so a feed carrying
+    a large share of all rows never gathers its values in one task); counts are exact.
+    """
+    from pyspark.sql import functions as F
+
+    feeds = table(spark, data_dir, "feeds")
+    audit = audit_of(table(spark, data_dir, "feed_batches"), table(spark, data_dir, "bars"))
+    per_feed_batches = audit.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_batches"),
+        F.count_if(F.col("status") == "reload").alias("n_reload_batches"),
+        F.count_if("row_mismatch").alias("n_row_mismatch_batches"),
+        F.count_if("superseded").alias("n_superseded_batches"),
+    )
+    lateness = (F.timestamp_diff("MICROSECOND", F.col("date"), F.col("ingested_at")) / F.lit(60_000_000.0))
+    per_feed_rows = (
+        table(spark, data_dir, "bars")
+        .select("feed", lateness.alias("_late"))
+        .groupBy("feed")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("_late") > late_minutes).alias("n_late_rows"),
+            F.percentile_approx("_late", [0.5, 0.99], 10000).alias("_q"),
+            F.max("_late").alias("max_lateness_minutes"),
+        )
+    )
+    return (
+        feeds.select("feed", "provider", "delivery")
+        .join(per_feed_batches, "feed", "left")
+        .join(per_feed_rows, "feed", "left")
+        .select(
+            "feed", "provider", "delivery",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("n_batches", "n_reload_batches", "n_row_mismatch_batches", "n_superseded_batches", "n_rows", "n_late_rows")],
+            F.col("_q")[0].alias("median_lateness_minutes"),
+            F.col("_q")[1].alias("p99_lateness_minutes"),
+            "max_lateness_minutes",
+        )
+    )
