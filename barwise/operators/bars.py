@@ -44,3 +44,12 @@ def resample_ohlcv(df: DataFrame, minutes: int = 15, id_col: str = "bar_id") ->
         .where(F.col("open").isNotNull() & F.col("close").isNotNull())
         .withColumnRenamed("_bin", "date")
     )
+
+
+def sort_panel(df: DataFrame, keys: tuple[str, ...] = ("asset_id", "date"), tiebreak: str | None = "bar_id") -> DataFrame:
+    """Ascending sort with nulls last, ties by the row id: bars by asset and date, reports by
+    class and asset. A global sort is a range shuffle, so use it at sinks only."""
+    order = [F.asc_nulls_last(k) for k in keys]
+    if tiebreak and tiebreak in df.columns:
+        order.append(F.asc(tiebreak))
+    return df.orderBy(*order)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import is_finite
@@ -121,7 +121,8 @@ def stoch_design(stoch: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def sequence_windows(stoch: DataFrame, size: int = 20, horizon: int = HORIZON) -> DataFrame:
     """For each finite-%K row i with a full window and a target: the last ``size`` values of
-    %K (oldest first) and %K ``horizon`` rows later. Positions count finite rows only."""
+    %K (oldest first) and %K ``horizon`` rows later. Positions count finite rows only;
+    assets with fewer than size + horizon + 3 finite rows yield none."""
     finite = stoch.select("asset_id", "asset_class", "date", "stoch_k").where(is_finite("stoch_k"))
     w = series_window()
     rows = (
@@ -130,6 +131,11 @@ def sequence_windows(stoch: DataFrame, size: int = 20, horizon: int = HORIZON) -
         .withColumn("target_k", F.lead("stoch_k", horizon).over(w))
         .withColumn("target_date", F.lead("date", horizon).over(w))
     )
-    return rows.where((F.col("i") >= size - 1) & F.col("target_k").isNotNull()).select(
+    # An asset needs a window, a horizon and three more rows to be usable at all.
+    n = F.count(F.lit(1)).over(Window.partitionBy("asset_id"))
+    rows = rows.withColumn("_n", n)
+    return rows.where(
+        (F.col("i") >= size - 1) & F.col("target_k").isNotNull() & (F.col("_n") >= size + horizon + 3)
+    ).select(
         "asset_id", "asset_class", "date", "i", "window", "target_date", "target_k"
     )

@@ -91,3 +91,17 @@ def test_metrics_skip_non_finite_rows(spark):
     (r,) = forecast_metrics(df).collect()
     assert r["n_pred_ok"] == 3
     assert r["corr_pred_vs_actual"] == pytest.approx(np.corrcoef([1, 2, 3], [1, 2.5, 2.9])[0, 1])
+
+
+@pytest.mark.parametrize("n,expected", [(37, 0), (38, 4), (40, 6)])
+def test_sequence_windows_need_38_finite_rows(spark, n, expected):
+    from barwise.operators.features import sequence_windows
+
+    rows = [("A", "stock", T0 + timedelta(minutes=15 * i), float(i % 7)) for i in range(n)]
+    rows.append(("A", "stock", T0 + timedelta(minutes=15 * n), float("nan")))
+    df = spark.createDataFrame(rows, "asset_id string, asset_class string, date timestamp_ntz, stoch_k double")
+    got = sequence_windows(df).orderBy("i").collect()
+    assert len(got) == expected
+    if got:
+        assert got[0]["i"] == 19 and got[0]["window"] == [float(i % 7) for i in range(20)]
+        assert got[0]["target_k"] == float(34 % 7)
