@@ -52,3 +52,8 @@ def test_stream_resumes_without_counting_a_batch_twice(spark):
     assert n_first == resumed.count() == batch.count()
     rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in batch.dtypes]
     assert same(resumed.select(*indicators.BAR_COLUMNS).select(*rounded), batch.select(*rounded))
+    state = streaming.stream_bars(spark, folder, work, batches_per_trigger=8)
+    for streamed, full in ((state.stoch(), indicators.stoch_panel(spark, folder)),
+                           (state.macd(), indicators.macd_panel(spark, folder).select(*state.macd().columns))):
+        cols = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in full.dtypes]
+        assert same(streamed.select(*full.columns).select(*cols), full.select(*cols))
