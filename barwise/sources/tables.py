@@ -69,7 +69,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """UTF-8 CSV with a header, even when empty. Intervals and timestamps are written as text."""
+    """UTF-8 CSV with a header, even when empty; values are written as they are (white space
+    kept). Intervals and timestamps are written as text."""
     out = df.select(
         *[
             F.col(f.name).cast("string").alias(f.name)
@@ -78,5 +79,12 @@ def write_csv(df: DataFrame, path: str) -> str:
             for f in df.schema.fields
         ]
     )
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
