@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from barwise.functions import minutes_between
 from barwise.session import ship_library
@@ -43,6 +43,108 @@ def ema_values(x: np.ndarray, span: float, start: float = float("nan")) -> np.nd
 
 MACD_COLUMNS = ("ema12", "ema26", "macd", "macd_signal", "macd_hist")
 
+# Exponential averages run over one calendar month of an asset's bars at a time: a month of
+# 15-minute bars is at most 2,976 rows, so no Python group ever holds a whole asset's
+# history, however long it grows.
+CHUNK_COL = "_chunk"
+
+
+def _month_chunk(date: str = "date") -> Column:
+    """A month number that orders an asset's rows in contiguous runs (zone-free)."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def _sorted_values(pdf: pd.DataFrame, value: str) -> tuple[pd.DataFrame, np.ndarray]:
+    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+    return pdf, pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+
+
+def _chunk_summaries(rows: DataFrame, value: str, spans: dict[str, float], key: str) -> DataFrame:
+    """One row per (asset, chunk): values seen, the first value, and each average from zero."""
+    names = list(spans)
+    fields = [rows.schema[key], rows.schema[CHUNK_COL], StructField("_n", LongType()), StructField("_first", DoubleType())]
+    fields += [StructField(f"_E_{n}", DoubleType()) for n in names]
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, x = _sorted_values(pdf, value)
+        finite = np.isfinite(x)
+        row = {key: pdf[key].iloc[0], CHUNK_COL: pdf[CHUNK_COL].iloc[0], "_n": int(finite.sum()),
+               "_first": float(x[finite][0]) if finite.any() else np.nan}
+        for n in names:
+            row[f"_E_{n}"] = float(ema_values(x, spans[n], start=0.0)[-1])
+        return pd.DataFrame([row], columns=[f.name for f in fields])
+
+    return rows.groupBy(key, CHUNK_COL).applyInPandas(summarize, schema=StructType(fields))
+
+
+def _chunk_carries(
+    summaries: DataFrame, spans: dict[str, float], state: DataFrame | None, key: str
+) -> DataFrame:
+    """Per (asset, chunk), each average as it enters the chunk; null while none has started.
+
+    Averages are linear: one that enters a chunk at C leaves it at ``b^n C + E``, with n the
+    chunk's values and E its average started from zero. A window over the asset's chunk
+    summaries folds the earlier chunks from the asset's starting value (its ``state`` value,
+    else its first value, which an average starts at).
+    """
+    names = list(spans)
+    s = summaries.withColumn("_first", F.when(~F.isnan("_first"), F.col("_first")))
+    if state is not None:
+        s = s.join(state.select(key, *[F.col(n).alias(f"_start_{n}") for n in names]), key, "left")
+    ordered = Window.partitionBy(key).orderBy(CHUNK_COL)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen_before = F.coalesce(F.sum("_n").over(before), F.lit(0)) > 0
+    carries = []
+    for n in names:
+        b = 1.0 - 2.0 / (spans[n] + 1.0)
+        start = F.col(f"_start_{n}") if state is not None else F.lit(None).cast("double")
+        s0 = F.coalesce(start, F.first("_first", ignorenulls=True).over(whole))
+        earlier = F.collect_list(F.struct(F.col("_n").alias("n"), F.col(f"_E_{n}").alias("e"))).over(before)
+        carry = F.aggregate(earlier, s0, lambda acc, r: acc * F.pow(F.lit(b), r["n"]) + r["e"])
+        carries.append(F.when(start.isNotNull() | seen_before, carry).alias(f"_C_{n}"))
+    return s.select(key, CHUNK_COL, *carries)
+
+
+def chunked_ema(
+    df: DataFrame,
+    value: str,
+    spans: dict[str, float],
+    state: DataFrame | None = None,
+    key: str = "asset_id",
+) -> DataFrame:
+    """Add one exponential average of ``value`` per entry of ``spans`` (name -> span).
+
+    Each average follows ``ema_values`` row by row. Rows are cut into (asset, month) chunks;
+    a first pass summarises each chunk, a window over the summaries gives the value each
+    average enters a chunk with, and a second pass (co-grouped with those values) runs the
+    recurrence inside every chunk from it. Both passes group the same shuffle of ``df``.
+    ``state`` (``key`` and one column per average) continues averages kept by an earlier
+    run. The result keeps the ``_chunk`` column, so a further average over it groups by the
+    same key; drop it at the end.
+    """
+    ship_library(df.sparkSession)
+    names = list(spans)
+    rows = df if CHUNK_COL in df.columns else df.withColumn(CHUNK_COL, _month_chunk())
+    columns = list(rows.columns)
+    carries = _chunk_carries(_chunk_summaries(rows, value, spans, key), spans, state, key)
+    schema = StructType(list(rows.schema.fields) + [StructField(n, DoubleType()) for n in names])
+
+    def finish(pdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        pdf, x = _sorted_values(pdf, value)
+        out = pdf[columns].copy()
+        for n in names:
+            carry = cpdf[f"_C_{n}"].iloc[0] if len(cpdf) else None
+            start = float(carry) if carry is not None and pd.notna(carry) else float("nan")
+            out[n] = ema_values(x, spans[n], start=start)
+        return out
+
+    done = rows.groupBy(key, CHUNK_COL).cogroup(carries.groupBy(key, CHUNK_COL)).applyInPandas(finish, schema=schema)
+    # Python returns NaN for "no value yet"; the table model uses null.
+    return done.select(*columns, *[F.when(~F.isnan(n), F.col(n)).alias(n) for n in names])
+
 
 def macd(
     df: DataFrame,
@@ -54,45 +156,24 @@ def macd(
 ) -> DataFrame:
     """Add ema12, ema26, macd = ema12 - ema26, its span-9 average and the histogram.
 
-    The averages are recurrences, which no window aggregate computes exactly, so each asset's
-    series runs through one vectorised pass in a grouped Arrow function. Only the columns in
-    ``df`` travel to Python; select them before calling. ``state`` (asset_id, ema12, ema26,
-    macd_signal) continues each asset's averages from values kept by an earlier run.
+    The averages are recurrences, which no window aggregate computes exactly; they run as
+    chunked averages (``chunked_ema``), the signal line over the first averages' output.
+    ``state`` (asset_id, ema12, ema26, macd_signal) continues each asset's averages from
+    values kept by an earlier run.
     """
-    out_fields = [f for f in df.schema.fields] + [StructField(c, DoubleType()) for c in MACD_COLUMNS]
-    schema = StructType(out_fields)
     columns = list(df.columns)
-    rows = df
-    if state is not None:
-        rows = df.join(
-            state.select("asset_id", *[F.col(c).alias(f"_s_{c}") for c in ("ema12", "ema26", "macd_signal")]),
-            "asset_id", "left",
-        )
-
-    def per_asset(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        x = pdf[price].to_numpy(dtype="float64", na_value=np.nan)
-        init = {c: float("nan") for c in ("ema12", "ema26", "macd_signal")}
-        for c in init:
-            if f"_s_{c}" in pdf.columns and pd.notna(pdf[f"_s_{c}"].iloc[0]):
-                init[c] = float(pdf[f"_s_{c}"].iloc[0])
-        e_fast = ema_values(x, fast, init["ema12"])
-        e_slow = ema_values(x, slow, init["ema26"])
-        line = e_fast - e_slow
-        sig = ema_values(line, signal, init["macd_signal"])
-        out = pdf[columns].copy()
-        out["ema12"] = e_fast
-        out["ema26"] = e_slow
-        out["macd"] = line
-        out["macd_signal"] = sig
-        out["macd_hist"] = line - sig
-        return out
-
-    ship_library(df.sparkSession)
-    result = rows.groupBy("asset_id").applyInPandas(per_asset, schema=schema)
-    # Python returns NaN for "no value yet"; the table model uses null.
-    return result.select(
-        *columns, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in MACD_COLUMNS]
+    averaged = chunked_ema(
+        df, price, {"ema12": fast, "ema26": slow},
+        None if state is None else state.select("asset_id", "ema12", "ema26"),
+    )
+    line = averaged.withColumn("macd", F.col("ema12") - F.col("ema26"))
+    signalled = chunked_ema(
+        line, "macd", {"macd_signal": signal},
+        None if state is None else state.select("asset_id", "macd_signal"),
+    )
+    return signalled.select(
+        *columns, "ema12", "ema26", "macd", "macd_signal",
+        (F.col("macd") - F.col("macd_signal")).alias("macd_hist"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwise.operators.bars import resample_ohlcv
 from barwise.operators.evaluate import forecast_metrics
 from barwise.operators.features import regime_features
-from barwise.operators.indicators import ema_values, macd, stochastic
+from barwise.operators.indicators import chunked_ema, ema_values, macd, stochastic
 
 # Every bar below is made up for the test.
 T0 = datetime(2026, 1, 5, 0, 0)
@@ -43,6 +43,27 @@ def test_macd_known_values(spark):
     assert np.allclose([r["macd_signal"] for r in got], [0, 0.015954416, 0.056990447, 0.095511662])
 
 
+def test_chunked_averages_equal_the_recurrence_across_months(spark):
+    # Made-up series: two assets over three months with missing closes, one of them
+    # continuing from a kept state value and one starting only in the second month.
+    rng = np.random.default_rng(7)
+    rows = []
+    for asset, start_day in (("A", 0), ("B", 40)):
+        for i in range(0, 900):
+            t = T0 + timedelta(days=start_day, hours=3 * i)
+            v = None if i % 17 == 5 else float(100 + rng.normal())
+            rows.append((asset, t, v))
+    df = spark.createDataFrame(rows, "asset_id string, date timestamp_ntz, close double")
+    state = spark.createDataFrame([("A", 99.5)], "asset_id string, e5 double")
+    got = chunked_ema(df, "close", {"e5": 5}, state).orderBy("asset_id", "date").toPandas()
+    for asset, g in got.groupby("asset_id"):
+        x = g["close"].to_numpy(dtype="float64", na_value=np.nan)
+        want = ema_values(x, 5, start=99.5 if asset == "A" else float("nan"))
+        have = g["e5"].to_numpy(dtype="float64", na_value=np.nan)
+        assert np.array_equal(np.isnan(have), np.isnan(want))
+        assert np.allclose(have[~np.isnan(want)], want[~np.isnan(want)], rtol=1e-12, atol=1e-12)
+
+
 def test_twenty_flat_bars_give_one_stochastic_row(spark):
     rows = [("A", "stock", T0 + timedelta(minutes=15 * i), 5.0, 5.0, 5.0) for i in range(20)]
     df = spark.createDataFrame(rows, "asset_id string, asset_class string, date timestamp_ntz, close double, high double, low double")
