@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space: spaces, tabs and line breaks. `trim` alone keeps tabs.
-_EDGE_WS = r"^\s+|\s+$"
+# White space stripped from both ends of text: space, tab, line feed, vertical tab, form feed
+# and carriage return (the \s class of Java patterns). `trim` alone keeps tabs.
+_EDGE_WS = " \t\n\u000b\f\r"
 
 # The text forms a desk upload may use for a bar's start time, with the pattern that reads
 # each: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm, yyyy/MM/dd HH:mm and yyyy-MM-dd HH:mm:ss.SSS.
@@ -22,8 +23,8 @@ _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove white space at both ends of a string."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WS, "")
+    """Remove white space at both ends of a string (a plain character trim, no pattern)."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_EDGE_WS))
 
 
 def clean_id(col: Column | str) -> Column:

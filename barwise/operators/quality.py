@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -78,15 +78,14 @@ def copy_groups(std: DataFrame, id_col: str = "bar_id") -> DataFrame:
 
     ``id_col`` keeps the lowest row id of the group (the copy that survives cleaning) and
     ``n_copies`` its size. ``n_same_ts`` counts all rows, copies included, that share the
-    group's non-null asset and date (null when either is null).
+    group's non-null asset and date (null when either is null). It is a window over the
+    groups themselves: copies are already folded, so an (asset, date) holds only its few
+    differing versions, and the raw rows are read once.
     """
     groups = std.groupBy(*CORE).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("n_copies"))
-    same_ts = (
-        groups.where(F.col("asset_id").isNotNull() & F.col("date").isNotNull())
-        .groupBy("asset_id", "date")
-        .agg(F.sum("n_copies").alias("n_same_ts"))
-    )
-    return groups.join(same_ts, on=["asset_id", "date"], how="left")
+    same_ts = Window.partitionBy("asset_id", "date")
+    keyed = F.col("asset_id").isNotNull() & F.col("date").isNotNull()
+    return groups.withColumn("n_same_ts", F.when(keyed, F.sum("n_copies").over(same_ts)))
 
 
 def drop_exact_duplicates(std: DataFrame, id_col: str = "bar_id") -> DataFrame:

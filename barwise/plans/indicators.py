@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.bars import exclude_assets, resample_ohlcv
@@ -64,17 +64,24 @@ def stoch_feature_job(spark: SparkSession, data_dir: str, output_dir: str | None
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per asset of the 15-minute panel, with the panel's total rows, assets and classes.
 
-    The panel-wide totals are windows over the per-asset summary (one row per asset).
+    The panel-wide totals are one scalar subquery over the per-asset summary (partial sums
+    from every partition), attached to each asset's row without moving the rows.
     """
     per_asset = bars_15m(spark, data_dir).groupBy("asset_id", "asset_class").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    everything = Window.partitionBy()
+    totals = per_asset.select(
+        F.struct(
+            F.sum("n_rows").cast("bigint").alias("rows"),
+            F.count(F.lit(1)).cast("bigint").alias("assets"),
+            F.count_distinct("asset_class").cast("bigint").alias("classes"),
+        )
+    ).scalar()
     return per_asset.select(
         "asset_id", "asset_class", "n_rows",
-        F.sum("n_rows").over(everything).cast("bigint").alias("panel_rows"),
-        F.count(F.lit(1)).over(everything).cast("bigint").alias("panel_assets"),
-        F.size(F.collect_set("asset_class").over(everything)).cast("bigint").alias("panel_classes"),
+        totals["rows"].alias("panel_rows"),
+        totals["assets"].alias("panel_assets"),
+        totals["classes"].alias("panel_classes"),
     )
 
 
