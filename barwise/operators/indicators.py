@@ -146,6 +146,101 @@ def chunked_ema(
     return done.select(*columns, *[F.when(~F.isnan(n), F.col(n)).alias(n) for n in names])
 
 
+def _macd_chunk_summaries(rows: DataFrame, price: str, spans: tuple[int, int, int], key: str) -> DataFrame:
+    """Per (asset, chunk), what the carries of all three MACD averages need.
+
+    The fast and slow averages leave a chunk at ``b^n C + E`` (n values, E their average from
+    zero). The line fast - slow inside the chunk is then ``L0_i + C_fast u_i - C_slow v_i``
+    with L0 the difference of the zero-start averages and u, v the powers b^k_i, so the
+    signal average of the line leaves the chunk at ``b^m C_sig + E0 + C_fast P - C_slow Q``,
+    where E0, P and Q are signal averages from zero of L0, u and v. Two versions are kept:
+    one over all rows (the averages started before the chunk) and one from the chunk's first
+    value (where they start, both at that value, so the line starts at zero).
+    """
+    fast, slow, signal = spans
+    b_fast, b_slow = 1.0 - 2.0 / (fast + 1.0), 1.0 - 2.0 / (slow + 1.0)
+    names = ["_n", "_first", "_E_fast", "_E_slow"]
+    for variant in ("a", "b"):
+        names += [f"_m_{variant}", f"_E0_{variant}", f"_P_{variant}", f"_Q_{variant}"]
+    fields = [rows.schema[key], rows.schema[CHUNK_COL]]
+    fields += [StructField(n, LongType() if n.startswith(("_n", "_m")) else DoubleType()) for n in names]
+
+    def zero_start_end(values: np.ndarray) -> float:
+        return float(ema_values(values, signal, start=0.0)[-1]) if len(values) else 0.0
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, x = _sorted_values(pdf, price)
+        finite = np.isfinite(x)
+        k = np.cumsum(finite)
+        s_fast = ema_values(x, fast, start=0.0)
+        s_slow = ema_values(x, slow, start=0.0)
+        line0 = s_fast - s_slow
+        u, v = b_fast ** k, b_slow ** k
+        j0 = int(np.argmax(finite)) if finite.any() else len(x)
+        row = {key: pdf[key].iloc[0], CHUNK_COL: pdf[CHUNK_COL].iloc[0], "_n": int(k[-1]),
+               "_first": float(x[j0]) if j0 < len(x) else np.nan,
+               "_E_fast": float(s_fast[-1]), "_E_slow": float(s_slow[-1])}
+        for variant, start in (("a", 0), ("b", j0)):
+            row[f"_m_{variant}"] = len(x) - start
+            row[f"_E0_{variant}"] = zero_start_end(line0[start:])
+            row[f"_P_{variant}"] = zero_start_end(u[start:])
+            row[f"_Q_{variant}"] = zero_start_end(v[start:])
+        return pd.DataFrame([row], columns=[f.name for f in fields])
+
+    return rows.groupBy(key, CHUNK_COL).applyInPandas(summarize, schema=StructType(fields))
+
+
+def _macd_carries(summaries: DataFrame, spans: tuple[int, int, int], state: DataFrame | None, key: str) -> DataFrame:
+    """Per (asset, chunk), the fast, slow and signal averages entering it (null before any)."""
+    fast, slow, signal = spans
+    b_fast, b_slow, b_signal = (1.0 - 2.0 / (s + 1.0) for s in spans)
+    s = summaries.withColumn("_first", F.when(~F.isnan("_first"), F.col("_first")))
+    if state is not None:
+        s = s.join(state.select(key, *[F.col(c).alias(f"_start_{c}") for c in ("ema12", "ema26", "macd_signal")]), key, "left")
+        s = s.withColumn("_stated", F.col("_start_ema12").isNotNull() & F.col("_start_ema26").isNotNull()
+                         & F.col("_start_macd_signal").isNotNull())
+    else:
+        s = s.withColumn("_stated", F.lit(False))
+        for c in ("ema12", "ema26", "macd_signal"):
+            s = s.withColumn(f"_start_{c}", F.lit(None).cast("double"))
+    ordered = Window.partitionBy(key).orderBy(CHUNK_COL)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_value = F.first("_first", ignorenulls=True).over(whole)
+
+    def fold(b: float, e: str, start: str) -> Column:
+        earlier = F.collect_list(F.struct(F.col("_n").alias("n"), F.col(e).alias("e"))).over(before)
+        s0 = F.when(F.col("_stated"), F.col(start)).otherwise(first_value)
+        return F.aggregate(earlier, s0, lambda acc, r: acc * F.pow(F.lit(b), r["n"]) + r["e"])
+
+    s = s.select(
+        "*",
+        first_value.alias("_f"),
+        (F.col("_stated") | (F.coalesce(F.sum("_n").over(before), F.lit(0)) > 0)).alias("_started"),
+        fold(b_fast, "_E_fast", "_start_ema12").alias("_C_fast"),
+        fold(b_slow, "_E_slow", "_start_ema26").alias("_C_slow"),
+    )
+    # The signal average leaves each chunk by the "all rows" summary once the averages run
+    # on entry, else by the "from the first value" one (chunks before that one add nothing).
+    step = F.struct(
+        F.when(F.col("_started"), F.col("_m_a")).otherwise(F.col("_m_b")).alias("m"),
+        F.when(
+            F.col("_started"),
+            F.col("_E0_a") + F.col("_C_fast") * F.col("_P_a") - F.col("_C_slow") * F.col("_Q_a"),
+        ).otherwise(F.col("_E0_b") + F.col("_f") * (F.col("_P_b") - F.col("_Q_b"))).alias("e"),
+    )
+    earlier = F.collect_list(step).over(before)
+    s0 = F.when(F.col("_stated"), F.col("_start_macd_signal")).otherwise(F.lit(0.0))
+    signal_carry = F.aggregate(earlier, s0, lambda acc, r: acc * F.pow(F.lit(b_signal), r["m"]) + F.coalesce(r["e"], F.lit(0.0)))
+    on_entry = F.col("_started")
+    return s.select(
+        key, CHUNK_COL,
+        F.when(on_entry, F.col("_C_fast")).alias("_C_fast"),
+        F.when(on_entry, F.col("_C_slow")).alias("_C_slow"),
+        F.when(on_entry, signal_carry).alias("_C_signal"),
+    )
+
+
 def macd(
     df: DataFrame,
     fast: int = 12,
@@ -153,28 +248,45 @@ def macd(
     signal: int = 9,
     price: str = "close",
     state: DataFrame | None = None,
+    key: str = "asset_id",
 ) -> DataFrame:
     """Add ema12, ema26, macd = ema12 - ema26, its span-9 average and the histogram.
 
-    The averages are recurrences, which no window aggregate computes exactly; they run as
-    chunked averages (``chunked_ema``), the signal line over the first averages' output.
-    ``state`` (asset_id, ema12, ema26, macd_signal) continues each asset's averages from
-    values kept by an earlier run.
+    The averages are recurrences, which no window aggregate computes exactly. Rows are cut
+    into (asset, month) chunks: one pass summarises each chunk for all three averages, a
+    window over those summaries gives the values each average enters a chunk with, and a
+    second pass, co-grouped with them, runs the recurrences inside every chunk. Both passes
+    group the same shuffle of ``df``. ``state`` (asset_id, ema12, ema26, macd_signal)
+    continues each asset's averages from values kept by an earlier run.
     """
+    ship_library(df.sparkSession)
+    spans = (fast, slow, signal)
     columns = list(df.columns)
-    averaged = chunked_ema(
-        df, price, {"ema12": fast, "ema26": slow},
-        None if state is None else state.select("asset_id", "ema12", "ema26"),
-    )
-    line = averaged.withColumn("macd", F.col("ema12") - F.col("ema26"))
-    signalled = chunked_ema(
-        line, "macd", {"macd_signal": signal},
-        None if state is None else state.select("asset_id", "macd_signal"),
-    )
-    return signalled.select(
-        *columns, "ema12", "ema26", "macd", "macd_signal",
-        (F.col("macd") - F.col("macd_signal")).alias("macd_hist"),
-    )
+    rows = df.withColumn(CHUNK_COL, _month_chunk())
+    row_columns = list(rows.columns)
+    carries = _macd_carries(_macd_chunk_summaries(rows, price, spans, key), spans, state, key)
+    schema = StructType(list(rows.schema.fields) + [StructField(c, DoubleType()) for c in MACD_COLUMNS])
+
+    def start(cpdf: pd.DataFrame, name: str) -> float:
+        value = cpdf[name].iloc[0] if len(cpdf) else None
+        return float(value) if value is not None and pd.notna(value) else float("nan")
+
+    def finish(pdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        pdf, x = _sorted_values(pdf, price)
+        out = pdf[row_columns].copy()
+        e_fast = ema_values(x, fast, start(cpdf, "_C_fast"))
+        e_slow = ema_values(x, slow, start(cpdf, "_C_slow"))
+        line = e_fast - e_slow
+        sig = ema_values(line, signal, start(cpdf, "_C_signal"))
+        out["ema12"], out["ema26"], out["macd"] = e_fast, e_slow, line
+        out["macd_signal"], out["macd_hist"] = sig, line - sig
+        return out
+
+    done = rows.groupBy(key, CHUNK_COL).cogroup(carries.groupBy(key, CHUNK_COL)).applyInPandas(finish, schema=schema)
+    # Python returns NaN for "no value yet"; the table model uses null.
+    return done.select(*columns, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in MACD_COLUMNS])
 
 
 def _full_window(col: str, w: Window, size: int, agg) -> Column:

@@ -64,6 +64,31 @@ def test_chunked_averages_equal_the_recurrence_across_months(spark):
         assert np.allclose(have[~np.isnan(want)], want[~np.isnan(want)], rtol=1e-12, atol=1e-12)
 
 
+def test_macd_equals_the_recurrence_across_months_and_from_state(spark):
+    # Made-up closes: asset A continues from kept averages, asset B starts in its second
+    # month with missing closes before and after its first value.
+    rng = np.random.default_rng(11)
+    rows = []
+    for asset, start_day in (("A", 0), ("B", 25)):
+        for i in range(700):
+            t = T0 + timedelta(days=start_day, hours=4 * i)
+            missing = (asset == "B" and i < 60) or i % 13 == 4
+            rows.append((asset, "crypto", t, None if missing else float(50 + rng.normal())))
+    df = spark.createDataFrame(rows, "asset_id string, asset_class string, date timestamp_ntz, close double")
+    kept = {"A": (49.0, 51.0, -0.3)}
+    state = spark.createDataFrame([("A", *kept["A"])], "asset_id string, ema12 double, ema26 double, macd_signal double")
+    got = macd(df, state=state).orderBy("asset_id", "date").toPandas()
+    for asset, g in got.groupby("asset_id"):
+        x = g["close"].to_numpy(dtype="float64", na_value=np.nan)
+        s12, s26, s9 = kept.get(asset, (float("nan"),) * 3)
+        e12, e26 = ema_values(x, 12, s12), ema_values(x, 26, s26)
+        sig = ema_values(e12 - e26, 9, s9)
+        for name, want in (("ema12", e12), ("ema26", e26), ("macd", e12 - e26), ("macd_signal", sig)):
+            have = g[name].to_numpy(dtype="float64", na_value=np.nan)
+            assert np.array_equal(np.isnan(have), np.isnan(want)), (asset, name)
+            assert np.allclose(have[~np.isnan(want)], want[~np.isnan(want)], rtol=1e-10, atol=1e-10)
+
+
 def test_twenty_flat_bars_give_one_stochastic_row(spark):
     rows = [("A", "stock", T0 + timedelta(minutes=15 * i), 5.0, 5.0, 5.0) for i in range(20)]
     df = spark.createDataFrame(rows, "asset_id string, asset_class string, date timestamp_ntz, close double, high double, low double")
