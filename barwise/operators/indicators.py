@@ -2,7 +2,9 @@
 
 Series positions count rows of one asset, not time. Indicators run on resampled bars, which
 hold at most one row per asset and bin, so one asset's series is bounded by its calendar
-(about 35,000 fifteen-minute bars a year) whatever the size of the raw data.
+(about 35,000 fifteen-minute bars a year) whatever the size of the raw data. Exponential
+averages go further and run per (asset, month) chunk with carried values, so no Python
+group holds more than a month of one asset.
 """
 
 from __future__ import annotations
