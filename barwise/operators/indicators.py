@@ -51,7 +51,7 @@ MACD_COLUMNS = ("ema12", "ema26", "macd", "macd_signal", "macd_hist")
 CHUNK_COL = "_chunk"
 
 
-def _month_chunk(date: str = "date") -> Column:
+def month_chunk(date: str = "date") -> Column:
     """A month number that orders an asset's rows in contiguous runs (zone-free)."""
     return F.year(date) * 12 + F.month(date) - 1
 
@@ -127,7 +127,7 @@ def chunked_ema(
     """
     ship_library(df.sparkSession)
     names = list(spans)
-    rows = df if CHUNK_COL in df.columns else df.withColumn(CHUNK_COL, _month_chunk())
+    rows = df if CHUNK_COL in df.columns else df.withColumn(CHUNK_COL, month_chunk())
     columns = list(rows.columns)
     carries = _chunk_carries(_chunk_summaries(rows, value, spans, key), spans, state, key)
     schema = StructType(list(rows.schema.fields) + [StructField(n, DoubleType()) for n in names])
@@ -264,7 +264,7 @@ def macd(
     ship_library(df.sparkSession)
     spans = (fast, slow, signal)
     columns = list(df.columns)
-    rows = df.withColumn(CHUNK_COL, _month_chunk())
+    rows = df.withColumn(CHUNK_COL, month_chunk())
     row_columns = list(rows.columns)
     carries = _macd_carries(_macd_chunk_summaries(rows, price, spans, key), spans, state, key)
     schema = StructType(list(rows.schema.fields) + [StructField(c, DoubleType()) for c in MACD_COLUMNS])
