@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barwise.llm import exact_dedup, fingerprints, mixing, packing, quality, sharding
 
-from barwise.llm import exact_dedup, mixing, sharding
+#: Documents that score below this count as bad.
+QUALITY_FLOOR = 0.3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +30,37 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, repeated so that small sources gain weight, in a random global order."""
     return mixing.mix_sources(documents(spark, data_dir))
+
+
+def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, with their likeness to an edited text and to the next document."""
+    return fingerprints.edit_sensitivity(documents(spark, data_dir))
+
+
+def fold(doc_id: str = "doc_id", folds: int = 5):
+    """The fold of a document: CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """Learn quality from the labelled documents outside fold 0."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold() != 0)
+    return quality.fit_quality(documents(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; fold 0 is held out from learning."""
+    docs = documents(spark, data_dir)
+    score = quality.quality_score(docs, quality_model(spark, data_dir))
+    return docs.select("doc_id", (fold() == 0).alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= QUALITY_FLOOR).cast("int"))
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file of the folder that ``TOKENIZER_DIR`` names, read once on the driver."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 1,024 tokens."""
+    return packing.pack_documents(documents(spark, data_dir), tokenizer_definition(), with_ids=False)
