@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import exact_dedup, fingerprints, mixing, packing, quality, sharding
+from barwise.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, quality, sharding
 
 #: Documents that score below this count as bad.
 QUALITY_FLOOR = 0.3
@@ -64,3 +64,8 @@ def tokenizer_definition(name: str = "byte_bpe_50k.json") -> str:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 1,024 tokens."""
     return packing.pack_documents(documents(spark, data_dir), tokenizer_definition(), with_ids=False)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their five-word shingles."""
+    return near_dedup.near_copies(documents(spark, data_dir))
