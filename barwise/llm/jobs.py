@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, quality, sharding
+from barwise.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, personal_data, quality, sharding
 
 #: Documents that score below this count as bad.
 QUALITY_FLOOR = 0.3
@@ -69,3 +69,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 85 % of their five-word shingles."""
     return near_dedup.near_copies(documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns find, and all spans as text."""
+    docs = documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+    base = F.filter("spans", lambda s: ~s["added"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
