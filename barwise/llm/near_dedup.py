@@ -26,6 +26,7 @@ SKETCH = 128
 NODE_ROWS = 300
 TASK_ROWS = 3000
 MAX_DEPTH = 24
+FILTER_BITS = 27
 #: Sketches of this estimated similarity go on to the exact check: three deviations under 0.85.
 PROPOSE = 0.75
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -78,9 +79,32 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "sketch", "tokens"])
 
 
-def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of hashed ids, of a fixed 16 MB at most: ids it lacks are surely not in ``ids``."""
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+    word = F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits")
+    words = ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(word).toPandas()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bitmap
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole shingle sets of the documents in ``ids`` and of a few others.
+
+    The texts stay where they are read: a bitmap of the ids goes to them, and only the sets
+    of matching documents move on. At any size it errs towards passing more documents.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells = batch["cell"].to_numpy(np.int64)
+            batch = batch[(bitmap.value[cells >> 6] >> (cells & 63)) & 1 == 1]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
+
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).alias("cell")
+    return docs.select("doc_id", "text", cell).mapInPandas(build, "doc_id bigint, shingles binary")
 
 
 class Parts:
@@ -218,8 +242,7 @@ def near_copies(docs: DataFrame, share: int = 85, of: int = 100) -> DataFrame:
     rows = nodes.join(first.select("doc_id", "sketch"), "doc_id").withColumn("bucket", bucket)
     groups = saved(rows.groupBy("bucket").applyInPandas(_propose, "group bigint, doc_id bigint").distinct(), "groups")
 
-    texts = docs.select("doc_id", "text").join(groups.select("doc_id").distinct(), "doc_id")
-    full = texts.dropDuplicates(["doc_id"]).mapInPandas(_full_sets, "doc_id bigint, shingles binary")
+    full = _full_sets(docs, groups)
     buckets = max(64, groups.count() // 1000)
     compared = groups.join(full, "doc_id").groupBy(F.pmod(F.xxhash64("group"), F.lit(buckets)))
     labels = components(compared.applyInPandas(_confirm(share, of), "a bigint, b bigint"))
