@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, personal_data, quality, sharding
+from barwise.llm import exact_dedup, fingerprints, language_model, mixing, near_dedup, packing, personal_data, quality, sharding
 
 #: Documents that score below this count as bad.
 QUALITY_FLOOR = 0.3
@@ -86,3 +86,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of every document under models of bytes and of words; fold 1 is held out from learning."""
+    scores = language_model.score_texts(documents(spark, data_dir), fold() != 1)
+    return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
