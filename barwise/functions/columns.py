@@ -66,8 +66,9 @@ def parse_timestamp_text(col: Column | str, patterns: tuple[str, ...] = UPLOAD_D
     Each pattern captures year, month, day, hour, minute, second and milliseconds (the last two
     may be empty). The parts go to `try_make_timestamp_ntz`, so the wall-clock value is kept
     whatever the session zone, and impossible dates such as month 13 give null, not an error.
+    So do a second of 60 and white space around the text.
     """
-    text = strip_ws(col)
+    text = F.col(col) if isinstance(col, str) else col
     parsed = []
     for pattern in patterns:
         part = [F.regexp_extract(text, pattern, i) for i in range(1, 8)]
@@ -80,7 +81,7 @@ def parse_timestamp_text(col: Column | str, patterns: tuple[str, ...] = UPLOAD_D
             part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
             part[3].cast("int"), part[4].cast("int"), seconds,
         )
-        parsed.append(F.when(text.rlike(pattern), made))
+        parsed.append(F.when(text.rlike(pattern) & (seconds < 60), made))
     return F.coalesce(*parsed)
 
 

@@ -64,7 +64,7 @@ def train_standardized(macd: DataFrame, col: str = "macd") -> DataFrame:
         rows.withColumn("train_mean", F.avg(train_x).over(per_asset))
         .withColumn("train_std", F.stddev_pop(train_x).over(per_asset))
         .withColumn("_train_bad", F.max(F.when(F.col("is_train"), ~is_finite(col))).over(per_asset))
-        .withColumn("z", (F.col(col) - F.col("train_mean")) / F.col("train_std"))
+        .withColumn("z", F.try_divide(F.col(col) - F.col("train_mean"), F.col("train_std")))
     )
 
 

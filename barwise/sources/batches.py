@@ -14,16 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.session import materialize
+from barwise.sources.tables import read_if_present
+
 ROWS = "rows"
 LOADED = "_loaded_batches"
 SUPERSEDED = "_superseded_batches"
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select("batch_id")
-    except Exception:
-        return spark.createDataFrame([], "batch_id bigint")
+    return read_if_present(spark, path, "batch_id bigint").select("batch_id")
 
 
 def superseded_batches(feed_batches: DataFrame) -> DataFrame:
@@ -36,13 +36,18 @@ def superseded_batches(feed_batches: DataFrame) -> DataFrame:
 
 
 def load_batches(spark: SparkSession, bars: DataFrame, feed_batches: DataFrame, store_dir: str) -> DataFrame:
-    """Append each delivered batch's rows to the store once; return the store's current rows."""
+    """Append each delivered batch's rows to the store once; return the store's current rows.
+
+    The batches are those that have rows, listed in ``feed_batches`` or not; a listed batch
+    whose rows come later is loaded by the first run that sees them.
+    """
     store = store_dir.rstrip("/")
     loaded = _ledger(spark, f"{store}/{LOADED}")
-    pending = feed_batches.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
-    rows = bars.join(pending, "batch_id", "left_semi")
+    rows = bars.join(loaded, "batch_id", "left_anti")
+    # The rows that are recorded as loaded are those written, not those delivered meanwhile.
+    pending = materialize(rows.select("batch_id").distinct())
     (
-        rows.write.mode("overwrite")
+        rows.join(pending, "batch_id", "left_semi").hint("rebalance", "batch_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(f"{store}/{ROWS}")

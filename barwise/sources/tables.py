@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,3 +89,16 @@ def write_csv(df: DataFrame, path: str) -> str:
         .csv(path)
     )
     return path
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet dataset that an earlier run may have written, else an empty table.
+
+    Only a missing or still empty folder counts as absent; any other fault is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barwise.plans import indicators, streaming
 from barwise.sources import table
 from barwise.sources.batches import ROWS, load_batches, superseded_batches
+from barwise.streaming.incremental import BarStreamState
 from tests.conftest import data_dir
 
 
@@ -57,3 +58,56 @@ def test_stream_resumes_without_counting_a_batch_twice(spark):
                            (state.macd(), indicators.macd_panel(spark, folder).select(*state.macd().columns))):
         cols = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in full.dtypes]
         assert same(streamed.select(*full.columns).select(*cols), full.select(*cols))
+
+
+def write_tables(folder, spark, bars, batches):
+    """Made-up bars of one asset, with the tables a job reads beside them."""
+    schema = table(spark, data_dir("sf0.001"), "bars").schema
+    columns = {f.name: f.dataType for f in schema}
+    rows = spark.createDataFrame(bars, "bar_id bigint, date string, open double, close double, batch_id bigint")
+    full = rows.select(*[
+        (F.lit("AAAAA") if n == "asset_id" else F.lit("f1") if n == "feed" else F.lit("2026-01-09 00:00:00") if n == "ingested_at"
+         else F.lit(9.0) if n == "high" else F.lit(0.5) if n == "low" else F.lit(1.0) if n == "volume"
+         else F.col(n) if n in rows.columns else F.lit(None)).cast(t).alias(n)
+        for n, t in columns.items()
+    ])
+    full.write.mode("overwrite").parquet(f"{folder}/bars.parquet")
+    for name in ("instruments", "asset_exclusions"):
+        table(spark, data_dir("sf0.001"), name).limit(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return full, table(spark, data_dir("sf0.001"), "feed_batches").limit(0).unionByName(
+        spark.createDataFrame([(b, None) for b in batches], "batch_id bigint, replaces_batch_id bigint"), allowMissingColumns=True)
+
+
+FIRST = [(5, "2026-01-05 10:00:00", 3.0, 1.5, 1), (6, "2026-01-05 10:05:00", 1.5, 2.0, 1)]
+LATER = [(1, "2026-01-05 10:00:00", 3.0, 1.5, 2), (7, "2026-01-05 10:30:00", 4.0, 4.5, 2)]
+
+
+def test_loader_takes_rows_that_come_after_their_batch_is_listed_and_unlisted_batches(spark):
+    folder, store = tempfile.mkdtemp(prefix="bar-tables-"), tempfile.mkdtemp(prefix="bar-store-")
+    bars, batches = write_tables(folder, spark, FIRST, [1, 2])
+    assert load_batches(spark, bars, batches, store).count() == 2
+    bars, _ = write_tables(tempfile.mkdtemp(prefix="bar-tables-"), spark, FIRST + LATER + [(8, "2026-01-05 11:00:00", 1.0, 1.0, 3)], [1, 2])
+    assert sorted(r.bar_id for r in load_batches(spark, bars, batches, store).collect()) == [1, 5, 6, 7, 8]
+
+
+def test_stream_takes_later_batches_and_lower_ids_in_a_work_folder_in_use(spark):
+    folder, work = tempfile.mkdtemp(prefix="bar-tables-"), tempfile.mkdtemp(prefix="bar-stream-")
+    write_tables(folder, spark, FIRST, [1])
+    assert streaming.streaming_resample_15m(spark, folder, work).count() == 1
+    folder = tempfile.mkdtemp(prefix="bar-tables-")
+    write_tables(folder, spark, FIRST + LATER, [1, 2])
+    streamed, full = streaming.streaming_resample_15m(spark, folder, work), indicators.bars_15m(spark, folder)
+    assert streamed.count() == full.count() == 2
+    assert same(streamed.select(*indicators.BAR_COLUMNS), full.select(*indicators.BAR_COLUMNS))
+
+
+def test_replay_of_a_batch_that_stopped_after_storing_its_rows_builds_its_bars(spark):
+    folder, root = tempfile.mkdtemp(prefix="bar-tables-"), tempfile.mkdtemp(prefix="bar-state-")
+    bars, _ = write_tables(folder, spark, FIRST, [1])
+    tables = table(spark, folder, "instruments"), table(spark, folder, "asset_exclusions")
+    BarStreamState(spark, f"{root}/whole", *tables).update(bars, 0)
+    rows = spark.read.parquet(f"{root}/whole/rows_5m")
+    rows.write.partitionBy("_day", "_epoch").parquet(f"{root}/stopped/rows_5m")
+    state = BarStreamState(spark, f"{root}/stopped", *tables)
+    state.update(bars, 0)
+    assert state.bars().count() == 1
