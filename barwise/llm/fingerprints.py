@@ -95,19 +95,12 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     kept = F.char_length("text") - F.floor(F.char_length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), kept), "head")
     both = placed.join(heads, "doc_id").select("doc_id", "next_id", "text", edited.alias("edited"))
-    versions = F.explode(
-        F.array(
-            F.struct(F.lit(False).alias("edited"), F.col("text").alias("text"), F.lit("").alias("sha256")),
-            F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text"), F.sha2("edited", 256).alias("sha256")),
-        )
-    )
-    rows = both.select("doc_id", "next_id", versions.alias("v")).select(
-        "doc_id", "next_id", "v.edited", "v.text", "v.sha256", F.char_length("v.text").cast("bigint").alias("n_chars")
-    )
-    keys = ["doc_id", "next_id", "edited", "sha256", "n_chars"]
-    printed = saved(fingerprints(rows, keys), "fingerprints")
-    own = printed.where(~F.col("edited")).select("doc_id", "next_id", "n_chars", F.col("samples").alias("own"))
-    changed = printed.where("edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("samples").alias("changed"))
+    version = F.explode(F.map_from_arrays(F.array(F.lit(False), F.lit(True)), F.array("text", "edited"))).alias("changed", "text")
+    samples = fingerprints(both.select("doc_id", version), ["doc_id", "changed"])
+    facts = both.select("doc_id", "next_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    printed = saved(samples.join(facts, "doc_id"), "fingerprints")
+    own = printed.where(~F.col("changed")).select("doc_id", "next_id", "n_chars", F.col("samples").alias("own"))
+    changed = printed.where("changed").select("doc_id", "edited_sha256", F.col("samples").alias("changed"))
     after = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
     return own.join(changed, "doc_id").join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),

@@ -161,8 +161,8 @@ def context_tree(counts: DataFrame) -> DataFrame:
     levels above them, at most 257 contexts, are mixed on the driver.
     """
     branch = F.shiftright("key", 8 * (DEPTH - 1))
-    chances = counts.groupBy(branch).applyInPandas(_branch_chances, "node bigint, chance double").toPandas().sort_values("node")
-    short = counts.groupBy(F.shiftright("key", 8 * DEPTH).alias("latest"), F.col("key").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n")).toPandas()
+    chances = counts.groupBy(branch).applyInPandas(_branch_chances, "node bigint, chance double").toArrow().to_pandas().sort_values("node")
+    short = counts.groupBy(F.shiftright("key", 8 * DEPTH).alias("latest"), F.col("key").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n")).toArrow().to_pandas()
     latest, byte, n = short["latest"].to_numpy(np.int64), short["byte"].to_numpy(np.int64), short["n"].to_numpy(float)
     one, root = Level(latest | 256, byte, n), Level(np.ones_like(latest), byte, n)
     nodes = chances["node"].to_numpy(np.int64)
@@ -245,7 +245,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         own = words.where(F.pmod("key", F.lit(blocks)) == block), tree.where((F.col("block") == block) | F.col("block").isNull())
         arrays = []
         for rows in own:
-            table = rows.select("key", F.col("value").cast("float").alias("value")).toPandas()
+            table = rows.select("key", F.col("value").cast("float").alias("value")).toArrow().to_pandas()
             order = np.argsort(table["key"].to_numpy(np.int64))
             arrays += [table["key"].to_numpy(np.int64)[order], table["value"].to_numpy(np.float32)[order]]
         part = docs.select("doc_id", "text").mapInPandas(

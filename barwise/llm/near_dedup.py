@@ -83,7 +83,7 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     """A bitmap of hashed ids, of a fixed 16 MB at most: ids it lacks are surely not in ``ids``."""
     cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
     word = F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits")
-    words = ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(word).toPandas()
+    words = ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(word).toArrow().to_pandas()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return bitmap

@@ -102,7 +102,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "counts": [row.tobytes() for row in counts]})
 
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(count, "doc_id bigint, quality double, counts binary")
-    sample = rows.toPandas().sort_values("doc_id")
+    sample = rows.toArrow().to_pandas().sort_values("doc_id")
     counts = np.frombuffer(b"".join(map(bytes, sample["counts"])), np.float16).reshape(-1, FEATURES).astype(np.float32)
     mean = counts.mean(axis=0) if len(counts) else np.zeros(FEATURES, np.float32)
     centred = counts - mean

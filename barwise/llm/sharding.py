@@ -55,7 +55,7 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
         sized.groupBy("digest").agg(F.sum("size").alias("size"))
         .groupBy(F.when(large, F.col("digest")).alias("digest"), F.when(~large, bundle).alias("bundle"))
         .agg(F.sum("size").alias("size"))
-        .orderBy("bundle", "digest").toPandas()
+        .orderBy("bundle", "digest").toArrow().to_pandas()
     )
     items["shard"] = least_loaded(items["size"].tolist(), shards)
     alone = items["digest"].notna()
