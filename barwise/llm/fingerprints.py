@@ -42,7 +42,7 @@ def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     Rows with equal keys are read as one text; other columns are ignored. When the rows lie
     hashed by some of the keys already, nothing is shuffled.
     """
-    word = F.explode(F.split(F.trim(text_of()), r"\s+"))
+    word = F.explode(F.split(F.btrim(text_of(), F.lit(" \t\n\r\x0b\f")), r"\s+"))
     terms = texts.select(*keys, word.alias("_word")).select(*keys, F.xxhash64("_word").alias("_term"))
     weights = terms.groupBy(*keys, "_term").agg(F.ln(F.count("*").cast("double")).alias("_log"))
     lowest = weights.groupBy(*keys).agg(*[F.min(_rank(i)).alias(f"_s{i}") for i in range(samples)])

@@ -202,7 +202,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     )
     ids = F.substring("ids", F.col("skip") * 4 + 1, (F.col("length") * 4).cast("int"))
     stored = pieces.select("piece", "ids")
-    cut = cut.join(stored, "piece").withColumn("ids", ids).withColumn("ids_crc32", F.crc32("ids"))
+    cut = cut.join(pieces.where(F.col("length") < capacity).select("piece", "ids"), "piece").withColumn("ids", ids).withColumn("ids_crc32", F.crc32("ids"))
     if with_ids:
         whole = whole.join(stored, "piece")
     names = ["doc_id", (F.col("start") + F.col("skip")).alias("start"), "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
