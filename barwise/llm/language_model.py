@@ -29,7 +29,9 @@ DEPTH = 4
 EDGE = 255
 END_TOKEN = 1
 BLOCK_ROWS = 4_000_000
-CHUNK_BYTES = 4_000_000
+#: Texts are counted in large runs, which shuffles fewer rows, and scored in small ones: a score
+#: needs about a hundred times its bytes in arrays.
+COUNT_BYTES, SCORE_BYTES = 4_000_000, 500_000
 
 
 def _context(code: np.ndarray, depth: int) -> np.ndarray:
@@ -37,13 +39,13 @@ def _context(code: np.ndarray, depth: int) -> np.ndarray:
     return (code >> (8 * (DEPTH - depth))) | (1 << (8 * depth))
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of texts of about ``CHUNK_BYTES`` bytes, each with the place of its first text."""
+def _chunks(texts: list[str | None], limit: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of texts of about ``limit`` bytes, each with the place of its first text."""
     at, run, size = 0, [], 0
     for i, text in enumerate(texts):
         run.append((text or "").encode("utf-8", "replace").lower())
         size += len(run[-1])
-        if size >= CHUNK_BYTES:
+        if size >= limit:
             yield at, run
             at, run, size = i + 1, [], 0
     if run:
@@ -72,7 +74,7 @@ def _words(text: bytes) -> np.ndarray:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for _, texts in _chunks(batch["text"].tolist()):
+        for _, texts in _chunks(batch["text"].tolist(), COUNT_BYTES):
             code, byte, _ = _steps(texts)
             words = np.concatenate([np.full(len(texts), END_TOKEN), *map(_words, texts)])
             for part, keys in (("byte", code << 8 | byte), ("word", words)):
@@ -263,7 +265,7 @@ def _scorer(model, block: int, blocks: int):
         words, counts, keys, values = model.value
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for first, texts in _chunks(batch["text"].tolist()):
+            for first, texts in _chunks(batch["text"].tolist(), SCORE_BYTES):
                 code, byte, owner = _steps(texts)
                 if blocks > 1:
                     mine = _block_of(code >> (8 * (DEPTH - 2)), blocks) == block
