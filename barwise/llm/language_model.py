@@ -270,7 +270,8 @@ def _scorer(model, block: int, blocks: int):
                 if blocks > 1:
                     mine = _block_of(code >> (8 * (DEPTH - 2)), blocks) == block
                     code, byte, owner = code[mine], byte[mine], owner[mine]
-                total = np.bincount(owner, byte_scores(code, byte, keys, values), len(texts))
+                steps, place = np.unique(code << 8 | byte, return_inverse=True)  # most repeat, and sorted keys are found faster
+                total = np.bincount(owner, byte_scores(steps >> 8, steps & 255, keys, values)[place], len(texts))
                 rows = []
                 for text in texts:
                     tokens = np.append(_words(text), END_TOKEN)

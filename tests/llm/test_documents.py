@@ -6,6 +6,7 @@ import math
 import os
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -128,6 +129,36 @@ def test_byte_chances_sum_to_one(spark):
         assert math.isclose((10**scores).sum(), 1, abs_tol=0.02)
 
 
+def test_word_scores_equal_add_half_frequencies(docs):
+    texts = {i: (text or "") for i, text in enumerate(TEXTS)}
+    tokens = {i: [*text.encode().lower().split(), None] for i, text in texts.items()}
+    seen = Counter(token for i, words in tokens.items() if i % 3 for token in words)
+    total, distinct = sum(seen.values()), len(seen)
+    rows = language_model.score_texts(docs.dropDuplicates(["doc_id"]), docs["doc_id"] % 3 != 0).collect()
+    assert sorted(row["doc_id"] for row in rows) == sorted(texts)
+    for row in rows:
+        words = tokens[row["doc_id"]]
+        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(words), sum(w in seen for w in words), total)
+        assert math.isclose(row["base_score"], base, rel_tol=1e-6)
+        assert row["score"] < 0
+    score = {row["doc_id"]: row["score"] for row in rows}
+    assert score[0] == score[1] and score[3] == score[4]
+
+
+def test_repeated_steps_score_like_single_ones():
+    import pandas as pd
+
+    texts = ["abracadabra abracadabra", "", "zebra", None]
+    code, byte, owner = language_model._steps([(text or "").encode() for text in texts])
+    keys = np.unique(language_model._context(code, 2) << 9 | byte)[::2]
+    values = -np.linspace(0.1, 2, len(keys)).astype(np.float32)
+    model = SimpleNamespace(value=[np.array([language_model.END_TOKEN]), np.array([4.0]), keys, values])
+    scored = pd.concat(language_model._scorer(model, 0, 1)([pd.DataFrame({"doc_id": range(4), "text": texts})]))
+    one_by_one = [language_model.byte_scores(code[i : i + 1], byte[i : i + 1], keys, values)[0] for i in range(len(code))]
+    assert np.allclose(scored["score"], np.bincount(owner, one_by_one), rtol=1e-12)
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [(i, f"Plain words {WORDS[i % 17]} follow {WORDS[i % 13]} here.", 1) for i in range(60)]
     bad = [(i, f"{WORDS[i % 17]}*** {WORDS[i % 13]}&&& $$$ ###", 0) for i in range(60, 120)]
