@@ -221,7 +221,7 @@ def near_copies(docs: DataFrame, share: int = 85, of: int = 100) -> DataFrame:
     waiting = first.select("doc_id", F.posexplode("tokens").alias("tree", "node"))
     nodes, depth = None, 0
     while True:
-        sizes = waiting.groupBy("tree", "node").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = waiting.groupBy("tree", "node").agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest")).where("size > 1")
         placed = saved(waiting.join(sizes, ["tree", "node"]).withColumn("depth", F.lit(depth)), "nodes")
         small = placed if depth >= MAX_DEPTH else placed.where(F.col("size") <= TASK_ROWS)
         nodes = small if nodes is None else nodes.unionByName(small)
@@ -234,9 +234,12 @@ def near_copies(docs: DataFrame, share: int = 85, of: int = 100) -> DataFrame:
             "doc_id", "tree", F.xxhash64("node", token).alias("node")
         )
         depth += 1
-    # a node that no token splits is dealt out by hash; its parts keep its depth
-    part = F.when(F.col("size") > TASK_ROWS, F.pmod("doc_id", F.ceil(F.col("size") / TASK_ROWS))).otherwise(F.lit(0))
-    nodes = nodes.withColumn("node", F.when(part > 0, F.xxhash64("node", part)).otherwise(F.col("node")))
+    # a node that no token splits is dealt out anew in each tree; its parts keep its depth and all hold its smallest id
+    parts = F.ceil(F.col("size") / TASK_ROWS)
+    dealt = F.array(F.pmod(F.xxhash64("doc_id", "tree"), parts))
+    part = F.when(F.col("doc_id") == F.col("lowest"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(dealt)
+    nodes = nodes.withColumn("part", F.explode(part))
+    nodes = nodes.select("doc_id", "tree", F.when(F.col("part") > 0, F.xxhash64("node", "part")).otherwise(F.col("node")).alias("node"), "depth")
     buckets = max(64, nodes.count() // TASK_ROWS)
     bucket = F.pmod(F.xxhash64("tree", "node"), F.lit(buckets))
     rows = nodes.join(first.select("doc_id", "sketch"), "doc_id").withColumn("bucket", bucket)

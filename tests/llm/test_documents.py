@@ -110,6 +110,13 @@ def test_near_copies_ignore_case_and_blank_texts(docs):
     assert near_dedup.without_near_copies(docs).columns == docs.columns
 
 
+def test_large_group_of_long_copies_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TASK_ROWS", 40)
+    text = " ".join(f"{WORDS[i % 17]}{i}" for i in range(3000))
+    copies = spark.createDataFrame([(i, f"{text} copy{i}") for i in range(200)], "doc_id bigint, text string")
+    assert {r.component_id for r in near_dedup.near_copies(copies).collect()} == {0}
+
+
 def test_fingerprints_estimate_weighted_similarity(docs):
     rows = {r.doc_id: r.samples for r in fingerprints.fingerprints(docs.dropDuplicates(["doc_id"]), ["doc_id"]).collect()}
     assert rows[0] == rows[1] == rows[2] != rows[3] and rows[3] == rows[4]
