@@ -117,6 +117,14 @@ def test_large_group_of_long_copies_is_one_component(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_copies(copies).collect()} == {0}
 
 
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    frame = [f"{WORDS[i % 17]}{i}" for i in range(184)]
+    pages = [" ".join([*frame, *(f"own{i}x{k}" for k in range(20))]) for i in range(3000)]
+    pages += [" ".join([*frame, *(f"own{i}x{k}" for k in range(8)), *(f"new{i}x{k}" for k in range(12))]) for i in range(60)]
+    rows = near_dedup.near_copies(spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 3000 for i in range(3060)}
+
+
 def test_fingerprints_estimate_weighted_similarity(docs):
     rows = {r.doc_id: r.samples for r in fingerprints.fingerprints(docs.dropDuplicates(["doc_id"]), ["doc_id"]).collect()}
     assert rows[0] == rows[1] == rows[2] != rows[3] and rows[3] == rows[4]
