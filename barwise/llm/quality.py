@@ -1,12 +1,14 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
-Labelled texts become counts of character-shape sequences, a truncated singular value
-decomposition turns these into short vectors, and a new text takes the similarity-weighted
+Labelled texts become counts of character-shape sequences and of words, the words weighted
+by how few texts hold them. A truncated singular value decomposition of each turns these into
+short vectors, in which form and wording weigh the same, and a new text takes the similarity-weighted
 vote of the labelled vectors closest to it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +20,9 @@ from pyspark.sql.functions import pandas_udf
 
 from barwise.session import ship_library
 
-FEATURES = 1024
+SHAPE_CELLS = 1024
+WORD_CELLS = 2048
+FEATURES = SHAPE_CELLS + WORD_CELLS
 BLOCK_BYTES = 2_000_000
 BLOCK_ROWS = 256
 
@@ -32,12 +36,15 @@ def _shapes() -> np.ndarray:
 
 
 SHAPES = _shapes()
+_WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 
 
-def shape_counts(texts: list[str]) -> np.ndarray:
-    """Unit vectors of log counts, one row for each text: hashed runs of four byte shapes,
-    and the words that repeat the word before them. A text under four bytes is padded with
-    blanks; an empty one gives zeros."""
+def text_counts(texts: list[str]) -> np.ndarray:
+    """Log counts, one row for each text: a unit vector of hashed runs of four byte shapes and
+    of the words that repeat the word before them, and beside it one of hashed words, A-Z in
+    lower case. A text under four bytes is padded with blanks; an empty one gives zeros."""
+    import xxhash
+
     out = np.zeros((len(texts), FEATURES), np.float32)
     for row, text in enumerate(texts):
         data = text.encode("utf-8", "replace")
@@ -46,16 +53,26 @@ def shape_counts(texts: list[str]) -> np.ndarray:
         codes = SHAPES[np.frombuffer(data.ljust(4), np.uint8)]
         runs = codes[:-3] << np.uint64(24) | codes[1:-2] << np.uint64(16) | codes[2:-1] << np.uint64(8) | codes[3:]
         cells = (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 10)
-        out[row] = np.bincount(cells.astype(np.int64), minlength=FEATURES)
+        out[row, :SHAPE_CELLS] = np.bincount(cells.astype(np.int64), minlength=SHAPE_CELLS)
         words = text.split()
         out[row, 0] += 4 * sum(map(str.__eq__, words, words[1:]))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall(data.lower())), np.uint64)
+        out[row, SHAPE_CELLS:] = np.bincount((hashes % np.uint64(WORD_CELLS)).astype(np.int64), minlength=WORD_CELLS)
     np.log1p(out, out=out)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    for part in (out[:, :SHAPE_CELLS], out[:, SHAPE_CELLS:]):
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+    return out
+
+
+def latent_axes(centred: np.ndarray, axes: int) -> np.ndarray:
+    """The directions in which the rows differ most, as columns."""
+    _, vectors = np.linalg.eigh((centred.T @ centred).astype(np.float64))
+    return vectors[:, -axes:].astype(np.float32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Mean and axes of the latent space, the labelled vectors in it, and their labels."""
+    """Mean and axes of the latent space (half for shapes, half for words), the labelled vectors in it, and their labels."""
 
     mean: np.ndarray
     axes: np.ndarray
@@ -64,8 +81,9 @@ class QualityModel:
     neighbours: int
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        latent = (counts - self.mean) @ self.axes
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        latent = ((counts - self.mean) @ self.axes).reshape(len(counts), 2, self.axes.shape[1] // 2)
+        latent /= np.maximum(np.linalg.norm(latent, axis=2, keepdims=True), 1e-9) * np.sqrt(2)
+        return latent.reshape(len(counts), self.axes.shape[1])
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The chance of label 1 for each text, by the votes of its nearest labelled texts."""
@@ -75,7 +93,7 @@ class QualityModel:
         near = min(self.neighbours, len(self.labels))
         for at in range(0, len(texts), BLOCK_ROWS):
             block = texts[at : at + BLOCK_ROWS]
-            cosines = self.project(shape_counts(block)) @ self.vectors.T
+            cosines = self.project(text_counts(block)) @ self.vectors.T
             best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
             weights = np.maximum(np.take_along_axis(cosines, best, axis=1), 0) ** 4 + 1e-9
             votes = (weights * self.labels[best]).sum(axis=1) / weights.sum(axis=1)
@@ -98,16 +116,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = shape_counts(batch["text"].fillna("").tolist()).astype(np.float16)
+            counts = text_counts(batch["text"].fillna("").tolist()).astype(np.float16)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "counts": [row.tobytes() for row in counts]})
 
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(count, "doc_id bigint, quality double, counts binary")
     sample = rows.toArrow().to_pandas().sort_values("doc_id")
     counts = np.frombuffer(b"".join(map(bytes, sample["counts"])), np.float16).reshape(-1, FEATURES).astype(np.float32)
     mean = counts.mean(axis=0) if len(counts) else np.zeros(FEATURES, np.float32)
-    centred = counts - mean
-    _, vectors = np.linalg.eigh((centred.T @ centred).astype(np.float64))
-    model = QualityModel(mean, vectors[:, -axes:].astype(np.float32), np.zeros((0, axes), np.float32), sample["quality"].to_numpy(), neighbours)
+    holders = (counts[:, SHAPE_CELLS:] > 0).sum(axis=0)
+    rarity = np.log((len(counts) + 1) / (holders + 1)).astype(np.float32)[:, None]
+    both = np.zeros((FEATURES, 2 * axes), np.float32)
+    both[:SHAPE_CELLS, :axes] = latent_axes(counts[:, :SHAPE_CELLS] - mean[:SHAPE_CELLS], axes)
+    both[SHAPE_CELLS:, axes:] = rarity * latent_axes((counts[:, SHAPE_CELLS:] - mean[SHAPE_CELLS:]) * rarity.T, axes)
+    model = QualityModel(mean, both, np.zeros((0, 2 * axes), np.float32), sample["quality"].to_numpy(), neighbours)
     return QualityModel(model.mean, model.axes, model.project(counts), model.labels, neighbours)
 
 

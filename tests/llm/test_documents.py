@@ -183,6 +183,17 @@ def test_quality_separates_held_out_texts(spark):
     assert min(scores[i] for i in range(60)) > 0.5 > max(scores[i] for i in range(60, 120)) and 0 < scores[120] < 1
 
 
+def test_quality_tells_texts_of_equal_shape_by_their_words(spark):
+    """Made-up sentences: both kinds have words of five letters in the same places."""
+    kinds = ["cheap bonus prize deals click money lucky spins".split(), "river stone house green field cloud water bread".split()]
+    pick = np.random.default_rng(5).integers(0, 8, (240, 12))
+    rows = [(i, " ".join(kinds[i % 2][k] for k in pick[i]) + ".", i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.fit_quality(docs, docs.where("doc_id < 160").select("doc_id", "quality"))
+    scores = model.score([text for _, text, _ in rows[160:]])
+    assert min(scores[1::2]) > 0.5 > max(scores[::2])
+
+
 def test_web_derivatives_point_to_their_response(spark):
     page = "<html lang=en><head><title>T &amp; U</title></head><body><p>One</p><script>x</script><a href='/a'>two</a>"
     rows = spark.createDataFrame([("<r1>", "u", "d", "h", page), ("<r2>", None, None, None, None)], "record_id string, target_uri string, date string, http_headers string, body string")
