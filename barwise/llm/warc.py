@@ -21,7 +21,12 @@ RECORD_SCHEMA = (
 )
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
-_HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
+#: A head may lack its end tag. Of what it can hold, only the title has text that is not hidden by itself.
+_HIDDEN = re.compile(
+    r"<head\b[^>]*>(?:(?!<body\b).)*?</head\s*>|<title\b[^>]*>.*?</title\s*>"
+    r"|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)",
+    re.I | re.S,
+)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|main|blockquote|pre|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)

@@ -203,6 +203,12 @@ def test_web_derivatives_point_to_their_response(spark):
     assert warc.record_bytes(found["<r1>", "conversion"].asDict()).endswith(b"\r\n\r\nOne\ntwo\r\n\r\n")
 
 
+def test_plain_text_of_a_page_without_head_end():
+    head = "<html><head><title>T</title><meta charset=utf-8><script>'<p>'</script>"
+    assert warc.plain_text(head + "<body><p>One</p>two") == warc.plain_text(head + "<p>One</p>two") == "One\ntwo"
+    assert warc.plain_text(head + "</head><body><p>One</p>two") == "One\ntwo"
+
+
 @pytest.mark.parametrize("job", [
     exact_dedup.exact_copies, sharding.shard_documents, mixing.mix_sources, near_dedup.near_copies, fingerprints.edit_sensitivity,
     lambda d: packing.pack_documents(d, jobs.tokenizer_definition()),
