@@ -1,7 +1,8 @@
 """Personal data by patterns and a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The field then labels
-the other tokens that hold a digit or an at sign: neighbouring tokens share a potential, and
+the other tokens that hold a digit or an at sign, and those that repeat the part of a found
+address before its at sign (a plain word there, as in support@, links nothing): neighbouring tokens share a potential, and
 so do distant tokens that repeat each other or a part of each other. Loopy message passing
 carries a found label to the document's other mentions of the same data, such as an address
 without its domain.
@@ -34,6 +35,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _SIGNAL = re.compile(r"[0-9@]")
 _TOKEN_END = re.compile(r"\S*")
+_CORE = re.compile(r"[^\W_](?:\S*[^\W_])?")
 
 Span = tuple[int, int, int]
 
@@ -107,9 +109,15 @@ def _shape(token: str) -> str:
 
 
 def _keys(token: str) -> set[str]:
-    """What links a token to its other mentions: itself and the part before an at sign."""
+    """What links a token to its other mentions: itself and the part before an at sign, unless a plain word."""
     token = token.lower()
-    return {key for key in (token, token.partition("@")[0]) if len(key) >= MIN_KEY and _DIGITS.search(key)}
+    return {key for key in (token, token.partition("@")[0]) if len(key) >= MIN_KEY and not key.isalpha()}
+
+
+def repeated_names(text: str, found: list[Span]) -> list[tuple[int, int]]:
+    """The tokens without digits that repeat the part of a found address before its at sign."""
+    names = {key for kind, start, end in found if kind == 0 for key in _keys(text[start:end]) if not _SIGNAL.search(key)}
+    return [match.span() for match in _CORE.finditer(text) if match[0].lower() in names] if names else []
 
 
 @dataclass
@@ -123,6 +131,13 @@ class Graph:
     chain: list[tuple[int, int]]
     skip: list[tuple[int, int]]
 
+    def unlabelled_repeats(self) -> list[bool]:
+        """Which nodes no pattern labels though they repeat found data."""
+        found = [0 <= label < OTHER for label in self.seen]
+        for a, b in self.skip + self.skip[::-1]:
+            found[a] = found[b] = found[a] or found[b]
+        return [label < 0 and repeat for label, repeat in zip(self.seen, found)]
+
 
 def build_graph(texts: list[str], found: list[tuple[list[Span], list[Span]]]) -> Graph:
     """The tokens of all texts and their links.
@@ -132,7 +147,7 @@ def build_graph(texts: list[str], found: list[tuple[list[Span], list[Span]]]) ->
     """
     graph = Graph([], [], [], [], [], [])
     for owner, (text, (good, bad)) in enumerate(zip(texts, found)):
-        tokens = signal_tokens(text)
+        tokens = sorted(signal_tokens(text) + repeated_names(text, good))
         observed = sorted([(start, end, kind) for kind, start, end in good] + [(start, end, OTHER) for _, start, end in bad])
         latest: dict[str, int] = {}
         at, first = 0, len(graph.owner)
@@ -147,7 +162,8 @@ def build_graph(texts: list[str], found: list[tuple[list[Span], list[Span]]]) ->
             graph.shapes.append(_shape(text[start:end]))
             if node > first and start - graph.spans[node - 1][1] <= 3:
                 graph.chain.append((node - 1, node))
-            for key in _keys(text[start:end]):
+            addresses = [text[begin:stop] for begin, stop, kind in observed[at : at + 8] if begin < end and kind == 0]
+            for key in set().union(*map(_keys, [text[start:end], *addresses])):
                 if key in latest and latest[key] != node:
                     graph.skip.append((latest[key], node))
                 latest[key] = node
@@ -166,6 +182,9 @@ class FieldModel:
     def labels(self, graph: Graph) -> np.ndarray:
         """The likeliest label of every node after ``ROUNDS`` rounds of message passing."""
         nodes = np.array([self.shapes.get(shape, self.unseen) for shape in graph.shapes]).reshape(-1, OTHER + 1)
+        # patterns label whole data only, so a shape they never label says nothing against a repeat
+        repeats = np.flatnonzero(graph.unlabelled_repeats())
+        nodes[repeats] = np.maximum(nodes[repeats], self.unseen)
         seen = np.array(graph.seen, np.int64)
         nodes[seen >= 0] = -30.0
         nodes[seen >= 0, seen[seen >= 0]] = 0.0
@@ -189,7 +208,8 @@ def fit_field(docs: DataFrame, max_docs: int = 20_000) -> FieldModel:
     """Learn the potentials from the pattern labels of at most ``max_docs`` documents, drawn by a hash of their ids.
 
     Potentials are log ratios of smoothed counts: labels by shape, and label pairs of
-    neighbouring and of repeated tokens against what independent labels would give.
+    neighbouring and of repeated tokens against what independent labels would give. Repeats of
+    found data that no pattern labels are left out, as their labels are not known.
     """
     ship_library(docs.sparkSession)
 
@@ -198,15 +218,16 @@ def fit_field(docs: DataFrame, max_docs: int = 20_000) -> FieldModel:
             texts = batch["text"].fillna("").tolist()
             graph = build_graph(texts, [pattern_spans(text) for text in texts])
             label = [seen if seen >= 0 else OTHER for seen in graph.seen]
-            counts = Counter(("shape", shape, k, 0) for shape, k in zip(graph.shapes, label))
-            counts.update(("chain", "", label[a], label[b]) for a, b in graph.chain)
-            counts.update(("skip", "", label[a], label[b]) for a, b in graph.skip)
+            unknown = graph.unlabelled_repeats()
+            counts = Counter(("shape", shape, k, 0) for shape, k, u in zip(graph.shapes, label, unknown) if not u)
+            for part, pairs in (("chain", graph.chain), ("skip", graph.skip)):
+                counts.update((part, "", label[a], label[b]) for a, b in pairs if not (unknown[a] or unknown[b]))
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["part", "shape", "one", "two", "n"])
 
     drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(count, "part string, shape string, one int, two int, n bigint")
     shapes: dict[str, np.ndarray] = {}
-    pairs = {"chain": np.ones((OTHER + 1, OTHER + 1)), "skip": 0.5 + 10 * np.eye(OTHER + 1)}
+    pairs = {"chain": np.ones((OTHER + 1, OTHER + 1)), "skip": 0.01 + 10 * np.eye(OTHER + 1)}
     for part, shape, one, two, n in rows.groupBy("part", "shape", "one", "two").agg(F.sum("n")).collect():
         if part == "shape":
             shapes.setdefault(shape, np.zeros(OTHER + 1))[one] += n
@@ -216,7 +237,7 @@ def fit_field(docs: DataFrame, max_docs: int = 20_000) -> FieldModel:
     prior = np.array([0.05] * OTHER + [0.8])
     logs = {part: np.log(table / np.sqrt(np.outer(table.sum(1), table.sum(0)))) for part, table in pairs.items()}
     learned = {shape: np.log((counts + prior) / (counts.sum() + 1)) for shape, counts in shapes.items()}
-    return FieldModel(learned, np.log(prior), np.clip(logs["chain"], -1, 1), np.clip(logs["skip"], -4, 0))
+    return FieldModel(learned, np.log(prior), np.clip(logs["chain"], -1, 1), np.clip(logs["skip"], -8, 0))
 
 
 def find_personal_data(docs: DataFrame, model: FieldModel) -> DataFrame:

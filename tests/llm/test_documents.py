@@ -103,6 +103,16 @@ def test_personal_data_spreads_to_partial_mentions(docs):
     assert all(not rows[i] for i in (0, 1, 2, 3))
 
 
+def test_personal_data_adds_repeats_of_found_addresses(spark):
+    """Made-up addresses, among many tokens of the same shapes that are no personal data."""
+    texts = ["Ask maria.lopez@mail.example.com today. Later maria.lopez wrote back.", "From ana.ruiz7@mail.example.com: ana.ruiz7, 12 left.", "Ask support@mail.example.com for support."]
+    texts += [f"See part.list{i % 10} and file.name in part.list{i % 10}." for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).collect()
+    added = {(r.doc_id, s.kind, texts[r.doc_id][s.start : s.end]) for r in rows for s in r.spans if s.added}
+    assert added == {(0, "email", "maria.lopez"), (1, "email", "ana.ruiz7")}
+
+
 def test_near_copies_ignore_case_and_blank_texts(docs):
     rows = {r.doc_id: r for r in near_dedup.near_copies(docs).collect()}
     assert [rows[i].component_id for i in range(8)] == [0, 1, 2, 3, 3, 5, 5, 5]
