@@ -56,39 +56,53 @@ def new_patterns(lengths: np.ndarray, duals: np.ndarray, capacity: int) -> list[
     return list(found.values())
 
 
-def choose_patterns(demand: dict[int, int], capacity: int, tolerance: float = 0.002, max_pivots: int = 2000) -> list[tuple[dict[int, int], int]]:
+def choose_patterns(demand: dict[int, int], capacity: int, tolerance: float = 0.002, refresh: int = 100) -> list[tuple[dict[int, int], int]]:
     """Patterns of lengths that sum to ``capacity``, and how many sequences each one makes.
 
     The program minimises the tokens outside patterns, starting from none inside. Columns are
-    generated until none helps, at most ``tolerance`` of the tokens stay outside, or
-    ``max_pivots`` columns have entered; what stays outside is packed in another way.
+    generated until none helps, a whole round of them moves less than a thousandth of the
+    tokens inside, or at most ``tolerance`` of the tokens stay outside: many histograms have
+    too few short lengths to fill every sequence exactly. After every ``refresh``
+    pivots a step of Newton's method mends the inverse of the basis, so that rounding errors do
+    not build up, and a column that no row of the basis limits, which only such errors can
+    cause, is passed over.
     """
     lengths = np.array(sorted(k for k in demand if 0 < k < capacity), np.int64)
     if not len(lengths):
         return []
-    amount = np.array([demand[k] for k in lengths.tolist()], float)
-    inverse, level, cost, duals = np.eye(len(lengths)), amount.copy(), lengths.astype(float), lengths.astype(float)
+    whole_amount = np.array([demand[k] for k in lengths.tolist()], np.int64)
+    # a little more of each length breaks the ties on which the program would stand still
+    amount = whole_amount + 0.2 * np.random.default_rng(0).random(len(lengths))
+    basis, inverse = np.eye(len(lengths)), np.eye(len(lengths))
+    level, cost, duals = amount.copy(), lengths.astype(float), lengths.astype(float)
     columns: list[np.ndarray | None] = [None] * len(lengths)
-    pivots, entered = 0, True
-    while entered and pivots < max_pivots and cost @ level > tolerance * (lengths @ amount):
-        entered = False
+    total = outside = float(lengths @ amount)
+    pivots, before = 0, np.inf
+    while outside > tolerance * total and before - outside > 0.001 * total:
+        before = outside
         for pattern in new_patterns(lengths, duals, capacity):
             gain = duals @ pattern
-            if gain <= 0.05 or pivots >= max_pivots:
+            if gain <= 0.05:
                 continue
             step = inverse @ pattern
             ratios = np.full(len(lengths), np.inf)
-            np.divide(level, step, out=ratios, where=step > 1e-9)
+            np.divide(level, step, out=ratios, where=step > 1e-7)
             leaves = int(ratios.argmin())
+            if not np.isfinite(ratios[leaves]):
+                continue
             level = np.maximum(level - ratios[leaves] * step, 0.0)
-            level[leaves], cost[leaves], columns[leaves] = ratios[leaves], 0.0, pattern
+            level[leaves], cost[leaves], columns[leaves], basis[:, leaves] = ratios[leaves], 0.0, pattern, pattern
             row = inverse[leaves] / step[leaves]
             rows, across = np.flatnonzero(np.abs(step) > 1e-12), np.flatnonzero(np.abs(row) > 1e-12)
             inverse[np.ix_(rows, across)] -= np.outer(step[rows], row[across])
             inverse[leaves] = row
             duals -= gain * row
-            pivots, entered = pivots + 1, True
-    left, chosen = amount.astype(np.int64), []
+            pivots += 1
+            if pivots % refresh == 0:
+                inverse = 2 * inverse - inverse @ (basis @ inverse)
+                level, duals = np.maximum(inverse @ amount, 0.0), cost @ inverse
+        outside = float(cost @ level)
+    left, chosen = whole_amount.copy(), []
     found = [(level[i] % 1, level[i], p) for i, p in enumerate(columns) if p is not None]
     for _, times, pattern in sorted(found, key=lambda x: -x[0]):
         used = pattern > 0
@@ -99,6 +113,22 @@ def choose_patterns(demand: dict[int, int], capacity: int, tolerance: float = 0.
     return chosen
 
 
+def fitting_patterns(counts: DataFrame, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """:func:`choose_patterns` for a table of length and count, worked out in one Spark task.
+
+    The table has at most ``capacity`` rows, whatever the corpus.
+    """
+
+    def choose(histogram: pd.DataFrame) -> pd.DataFrame:
+        demand = dict(zip(histogram["length"].tolist(), histogram["count"].tolist()))
+        rows = [(list(pattern), list(pattern.values()), times) for pattern, times in choose_patterns(demand, capacity)]
+        return pd.DataFrame(rows, columns=["lengths", "copies", "times"])
+
+    ship_library(counts.sparkSession)
+    rows = counts.groupBy().applyInPandas(choose, "lengths array<bigint>, copies array<bigint>, times bigint").collect()
+    return [(dict(zip(row["lengths"], row["copies"])), row["times"]) for row in rows]
+
+
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Every document's ids, ``end_id`` last, in pieces of at most ``capacity``.
 
@@ -156,9 +186,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     spark = docs.sparkSession
     pieces = saved(tokenize(docs, tokenizer, capacity, end_id), "pieces")
     small = pieces.select("piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    demand = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    counts = saved(pieces.groupBy("length").count(), "piece-lengths")
+    demand = {row["length"]: row["count"] for row in counts.collect()}
 
-    patterns = [({capacity: 1}, demand.get(capacity, 0)), *choose_patterns(demand, capacity)]
+    patterns = [({capacity: 1}, demand.get(capacity, 0)), *fitting_patterns(counts, capacity)]
     slots, taken, sequence = [], dict.fromkeys(demand, 0), 0
     for pattern, times in patterns:
         offset = 0

@@ -64,12 +64,38 @@ def text_counts(texts: list[str]) -> np.ndarray:
     return out
 
 
-def latent_axes(centred: np.ndarray, axes: int) -> np.ndarray:
-    """The directions in which the rows differ most, as columns."""
-    _, vectors = np.linalg.eigh((centred.T @ centred).astype(np.float64))
+def latent_axes(products: np.ndarray, axes: int) -> np.ndarray:
+    """The directions in which centred rows differ most, as columns, from the products of their features."""
+    _, vectors = np.linalg.eigh(products)
     return vectors[:, -axes:].astype(np.float32)
 
 
+def latent_space(counts: np.ndarray, axes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and axes (half for shapes, half for words) of half-precision rows of :func:`text_counts`.
+
+    The rows are read in blocks, so that no second copy of them is ever held.
+    """
+    total, holders = np.zeros(FEATURES), np.zeros(FEATURES)
+    parts = slice(0, SHAPE_CELLS), slice(SHAPE_CELLS, FEATURES)
+    products = [np.zeros((part.stop - part.start,) * 2) for part in parts]
+    for at in range(0, len(counts), BLOCK_ROWS):
+        block = counts[at : at + BLOCK_ROWS].astype(np.float32)
+        total += block.sum(axis=0)
+        holders += (block > 0).sum(axis=0)
+        for part, product in zip(parts, products):
+            product += block[:, part].T @ block[:, part]
+    rows = max(len(counts), 1)
+    mean = total / rows
+    rarity = np.log((len(counts) + 1) / (holders[parts[1]] + 1))
+    both = np.zeros((FEATURES, 2 * axes), np.float32)
+    for part, product in zip(parts, products):
+        product -= rows * np.outer(mean[part], mean[part])
+    products[1] *= np.outer(rarity, rarity)
+    both[parts[0], :axes] = latent_axes(products[0], axes)
+    both[parts[1], axes:] = rarity[:, None] * latent_axes(products[1], axes)
+    return mean.astype(np.float32), both
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Mean and axes of the latent space (half for shapes, half for words), the labelled vectors in it, and their labels."""
@@ -106,8 +132,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
     """Fit on at most ``max_labelled`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows with a null in either are left
-    out, and an id labelled twice takes its higher label. Without labelled documents every
-    score is 0.5.
+    out, and an id labelled twice takes its higher label; a document that occurs twice is
+    learned twice. Without labelled documents every score is 0.5.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -119,17 +145,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
             counts = text_counts(batch["text"].fillna("").tolist()).astype(np.float16)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "counts": [row.tobytes() for row in counts]})
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(count, "doc_id bigint, quality double, counts binary")
-    sample = rows.toArrow().to_pandas().sort_values("doc_id")
-    counts = np.frombuffer(b"".join(map(bytes, sample["counts"])), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    mean = counts.mean(axis=0) if len(counts) else np.zeros(FEATURES, np.float32)
-    holders = (counts[:, SHAPE_CELLS:] > 0).sum(axis=0)
-    rarity = np.log((len(counts) + 1) / (holders + 1)).astype(np.float32)[:, None]
-    both = np.zeros((FEATURES, 2 * axes), np.float32)
-    both[:SHAPE_CELLS, :axes] = latent_axes(counts[:, :SHAPE_CELLS] - mean[:SHAPE_CELLS], axes)
-    both[SHAPE_CELLS:, axes:] = rarity * latent_axes((counts[:, SHAPE_CELLS:] - mean[SHAPE_CELLS:]) * rarity.T, axes)
-    model = QualityModel(mean, both, np.zeros((0, 2 * axes), np.float32), sample["quality"].to_numpy(), neighbours)
-    return QualityModel(model.mean, model.axes, model.project(counts), model.labels, neighbours)
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("doc_id")
+        counts = np.frombuffer(b"".join(sample["counts"]), np.float16).reshape(-1, FEATURES)
+        labels = sample["quality"].to_numpy(np.float64)
+        del sample["counts"]
+        mean, both = latent_space(counts, axes)
+        blank = QualityModel(mean, both, np.zeros((0, 2 * axes), np.float32), labels, neighbours)
+        blocks = [blank.project(counts[at : at + BLOCK_ROWS].astype(np.float32)) for at in range(0, len(counts), BLOCK_ROWS)]
+        return pd.DataFrame({"mean": [mean.tobytes()], "axes": [both.tobytes()], "vectors": [np.concatenate(blocks).tobytes()], "labels": [labels.tobytes()]})
+
+    # One task fits the model on the bounded sample, and only the latent vectors come to the driver.
+    counted = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(count, "doc_id bigint, quality double, counts binary")
+    fitted = counted.groupBy().applyInPandas(fit, "mean binary, axes binary, vectors binary, labels binary").first()
+    if fitted is None:
+        nothing = np.zeros((0, 2 * axes), np.float32)
+        return QualityModel(np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 2 * axes), np.float32), nothing, np.zeros(0), neighbours)
+    mean, both, vectors = (np.frombuffer(fitted[name], np.float32) for name in ("mean", "axes", "vectors"))
+    return QualityModel(mean, both.reshape(FEATURES, -1), vectors.reshape(-1, 2 * axes), np.frombuffer(fitted["labels"], np.float64), neighbours)
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:

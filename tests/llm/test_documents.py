@@ -95,6 +95,20 @@ def test_packing_covers_every_token_once_without_padding(docs):
     assert all(n <= 64 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_patterns_fill_sequences_and_stay_within_the_demand():
+    """Random histograms of lengths, many with no exact fill for most of their pieces."""
+    draw = np.random.default_rng(3)
+    for capacity in (16, 64, 256) * 10:
+        lengths = draw.integers(1, capacity + 1, draw.integers(1, 300))
+        demand = {int(n): int(k) for n, k in zip(lengths, draw.integers(1, 3000, len(lengths)))}
+        used = Counter()
+        for pattern, times in packing.choose_patterns(demand, capacity):
+            assert times > 0 and sum(length * copies for length, copies in pattern.items()) == capacity
+            used.update({length: copies * times for length, copies in pattern.items()})
+        assert all(used[length] <= demand[length] for length in used)
+    assert packing.choose_patterns({5: 3}, 16) == [] == packing.choose_patterns({}, 16)
+
+
 def test_personal_data_spreads_to_partial_mentions(docs):
     rows = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs, personal_data.fit_field(docs)).collect()}
     text = TEXTS[9]
