@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import exact_dedup, fingerprints, language_model, mixing, near_dedup, packing, personal_data, quality, sharding
+from barwise.llm import (
+    exact_dedup,
+    fingerprints,
+    language_model,
+    mixing,
+    near_dedup,
+    ngram_join,
+    packing,
+    personal_data,
+    quality,
+    ranked_search,
+    sharding,
+    spelling,
+)
 
 #: Documents that score below this count as bad.
 QUALITY_FLOOR = 0.3
@@ -71,6 +84,21 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_copies(documents(spark, data_dir))
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents, among them planted misspellings, with the forms they stand for."""
+    return spelling.spelling_variants(documents(spark, data_dir), slips=True)
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word n-grams, none missed."""
+    return ngram_join.ngram_join(documents(spark, data_dir))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what the patterns find, and all spans as text."""
     docs = documents(spark, data_dir)

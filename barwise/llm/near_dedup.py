@@ -40,10 +40,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the runs of five words of a text, A-Z in lower case.
+def shingle_set(text: str | None, size: int = WORDS) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the runs of ``size`` words of a text, A-Z in lower case.
 
-    Words are what ASCII white space separates. Fewer than five words make one run; a text
+    Words are what ASCII white space separates. Fewer words make one run; a text
     without words, or null, makes none.
     """
     import xxhash
@@ -52,7 +52,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     if not words:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(WORDS, len(words))
+    width = min(size, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         runs = runs * _MIX + hashes[i : len(words) - width + 1 + i]
