@@ -6,6 +6,7 @@ from barwise.functions.columns import (
     is_finite,
     minutes_between,
     nan_to_null,
+    parse_exact_timestamp,
     parse_number_text,
     parse_timestamp_text,
     same_sign,
@@ -18,6 +19,7 @@ __all__ = [
     "is_finite",
     "minutes_between",
     "nan_to_null",
+    "parse_exact_timestamp",
     "parse_number_text",
     "parse_timestamp_text",
     "same_sign",

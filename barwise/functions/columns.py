@@ -85,6 +85,13 @@ def parse_timestamp_text(col: Column | str, patterns: tuple[str, ...] = UPLOAD_D
     return F.coalesce(*parsed)
 
 
+def parse_exact_timestamp(col: Column | str) -> Column:
+    """Read ``2026-01-05 09:30:00.123456`` (T instead of the blank, seconds and fraction optional)
+    as a zone-free timestamp, to the microsecond; null for anything else."""
+    text = strip_ws(col)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"), text.try_cast("timestamp_ntz"))
+
+
 def clip(col: Column, lo: float = 0.0, hi: float = 100.0) -> Column:
     """Bound a value to [lo, hi]; a null stays null (unlike least/greatest, which drop it)."""
     return F.when(col < lo, F.lit(lo)).when(col > hi, F.lit(hi)).otherwise(col)

@@ -6,6 +6,8 @@ prediction); every metric below is one aggregate over them, computed in the JVM.
 
 from __future__ import annotations
 
+from typing import Any, NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,23 @@ MIN_DEVIATION = 1e-12
 OVERALL_LABEL = "__all__"
 
 
+FORECAST_COLUMNS = ("asset_id", "asset_class", "date", "target_date", "current", "actual", "prediction")
+
+
+class Backtest(NamedTuple):
+    """What a backtest leaves behind: scores per asset, the fitted models (tables or trained
+    pipelines, by name), and one forecast per asset and origin with the columns above."""
+
+    results: DataFrame
+    models: dict[str, Any]
+    forecasts: DataFrame
+
+
+def with_predictions(origins: DataFrame, preds: DataFrame) -> DataFrame:
+    """Every forecast origin with its prediction, null where the model gives none."""
+    return origins.join(preds.select("asset_id", "date", "prediction"), ["asset_id", "date"], "left").select(*FORECAST_COLUMNS)
+
+
 def forecast_metrics(preds: DataFrame, by: tuple[str, ...] = ("asset_id",)) -> DataFrame:
     """Per group, over rows where current, actual and prediction are all finite:
 

@@ -76,15 +76,18 @@ def stoch_targets(stoch: DataFrame, horizon: int = HORIZON) -> DataFrame:
 MACD_FEATURES = ("ema12", "ema26", "macd_lag1", "macd_lag2", "macd_lag3", "gap_flag")
 
 
+def macd_inputs(macd: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """The MACD features of every row: levels, three lags and the gap flag; null where one is missing."""
+    base = macd.select("asset_id", "asset_class", "date", "macd", "ema12", "ema26")
+    return gap_flag(lag_features(base, "macd", (1, 2, 3), "macd_lag"), gap_minutes)
+
+
 def macd_design(macd: DataFrame, horizon: int = HORIZON, gap_minutes: float = 30.0) -> DataFrame:
     """Levels, three MACD lags and the gap flag at t; MACD ``horizon`` rows ahead as target.
 
     Not scaled. Rows lacking a feature or the target are dropped: n - 18 per clean asset.
     """
-    base = macd.select("asset_id", "asset_class", "date", "macd", "ema12", "ema26")
-    rows = lag_features(base, "macd", (1, 2, 3), "macd_lag")
-    rows = gap_flag(rows, gap_minutes)
-    rows = forward_target(rows, "macd", horizon, "target_macd")
+    rows = forward_target(macd_inputs(macd, gap_minutes), "macd", horizon, "target_macd")
     cols = ["asset_id", "asset_class", "date", "macd", *MACD_FEATURES[:5], "gap_flag", "target_date", "target_macd"]
     return rows.where(_all_present(["macd", *MACD_FEATURES, "target_macd"])).select(*cols)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barwise.functions import clean_id, parse_exact_timestamp, parse_number_text, strip_ws
 from barwise.operators.gaps import GAP_COL
 from barwise.plans.cleaning import clean
 from barwise.session import new_output_dir
-from barwise.sources import table, write_parquet
+from barwise.sources import normalize_columns, read_raw_csv, require_columns, table, write_parquet
 from barwise.sources.batches import batch_row_audit as audit_of, load_batches
 from barwise.sources.uploads import type_uploads
 
@@ -53,6 +55,27 @@ def clean_uploaded_bars(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.parquet(f"{out}/cleaned_uploads")
 
 
+BAR_TEXT_COLUMNS = ("bar_id", "asset_id", "date", "open", "high", "low", "close", "volume", "feed", "batch_id", "ingested_at", "note")
+
+
+def import_csv_bars(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Raw bars from comma-separated text files into the typed bar table, which is written.
+
+    Column names are matched whatever their case, outer spaces and order; a missing or doubled
+    one is an error. Numbers and times that can't be read become null, as do NaN and empty
+    text; feed and note keep every character.
+    """
+    text = require_columns(normalize_columns(read_raw_csv(spark, csv_path)), BAR_TEXT_COLUMNS)
+    numbers = {c: parse_number_text(c) for c in ("open", "high", "low", "close", "volume")}
+    times = {c: parse_exact_timestamp(c) for c in ("date", "ingested_at")}
+    whole = {c: strip_ws(c).try_cast("bigint") for c in ("bar_id", "batch_id")}
+    kept = {c: F.when(F.col(c) != "", F.col(c)) for c in ("feed", "note")}
+    typed = {"asset_id": clean_id("asset_id"), **numbers, **times, **whole, **kept}
+    out = output_dir or new_output_dir(spark, "csv_bars")
+    write_parquet(text.select(*[typed[c].alias(c) for c in BAR_TEXT_COLUMNS]), f"{out}/bars")
+    return spark.read.parquet(f"{out}/bars")
+
+
 def feed_delivery_report(spark: SparkSession, data_dir: str, late_minutes: float = 24 * 60.0) -> DataFrame:
     """Per vendor feed: delivered batches, reloads and row-count mismatches, rows, and how
     late rows arrive (minutes from a bar's start to its batch's arrival).
@@ -60,8 +83,6 @@ def feed_delivery_report(spark: SparkSession, data_dir: str, late_minutes: float
     Lateness quantiles are approximate (a bounded-memory sketch per feed, so a feed carrying
     a large share of all rows never gathers its values in one task); counts are exact.
     """
-    from pyspark.sql import functions as F
-
     feeds = table(spark, data_dir, "feeds")
     audit = audit_of(table(spark, data_dir, "feed_batches"), table(spark, data_dir, "bars"))
     per_feed_batches = audit.groupBy("feed").agg(

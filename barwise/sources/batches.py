@@ -38,22 +38,27 @@ def superseded_batches(feed_batches: DataFrame) -> DataFrame:
 def load_batches(spark: SparkSession, bars: DataFrame, feed_batches: DataFrame, store_dir: str) -> DataFrame:
     """Append each delivered batch's rows to the store once; return the store's current rows.
 
-    The batches are those that have rows, listed in ``feed_batches`` or not; a listed batch
-    whose rows come later is loaded by the first run that sees them.
+    The batches are those that have rows, listed in ``feed_batches`` or not. Rows that arrive
+    late for a batch already loaded are told by their ``bar_id``: the batch's partition is
+    then written anew with the old rows and the late ones.
     """
     store = store_dir.rstrip("/")
-    loaded = _ledger(spark, f"{store}/{LOADED}")
-    rows = bars.join(loaded, "batch_id", "left_anti")
+    loaded = _ledger(spark, f"{store}/{LOADED}").distinct()
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in bars.dtypes)
+    stored = read_if_present(spark, f"{store}/{ROWS}", schema).select(*bars.columns).join(loaded, "batch_id", "left_semi")
+    fresh = bars.join(stored.select("batch_id", "bar_id"), ["batch_id", "bar_id"], "left_anti")
     # The rows that are recorded as loaded are those written, not those delivered meanwhile.
-    pending = materialize(rows.select("batch_id").distinct())
+    fresh = materialize(fresh.select(*bars.columns))
+    pending = fresh.select("batch_id").distinct()
+    kept = materialize(stored.join(pending, "batch_id", "left_semi").select(*bars.columns))
     (
-        rows.join(pending, "batch_id", "left_semi").hint("rebalance", "batch_id").write.mode("overwrite")
+        fresh.unionByName(kept).hint("rebalance", "batch_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(f"{store}/{ROWS}")
     )
     # Record success only after the rows are in place; a rerun before this point redoes them.
-    pending.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/{LOADED}")
+    pending.join(loaded, "batch_id", "left_anti").withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/{LOADED}")
     superseded_batches(feed_batches).join(_ledger(spark, f"{store}/{SUPERSEDED}"), "batch_id", "left_anti").write.mode(
         "append"
     ).parquet(f"{store}/{SUPERSEDED}")

@@ -15,10 +15,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV with a header, every column read as text (types are cast explicitly later)."""
-    if not path.lower().endswith(".csv"):
+    """A CSV file or folder with a header, every column read as text (types are cast explicitly later).
+
+    Text comes back character by character: quotes are doubled inside quotes, a backslash is a
+    plain character, and quoted fields keep outer spaces and line breaks. A file with quoted
+    line breaks cannot be split, so large deliveries should come in many files.
+    """
+    if not path.lower().rstrip("/").endswith(".csv"):
         raise ValueError(f"expected a .csv file, got {path!r}")
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    options = {"header": True, "inferSchema": False, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "maxCharsPerColumn": -1}
+    return spark.read.options(**options).csv(path)
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:

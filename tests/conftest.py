@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 # Tables of the bar data model that the oracle registers as views.
-BAR_TABLES = ("bars", "feed_batches", "bar_uploads", "instruments", "asset_exclusions", "feeds")
+BAR_TABLES = ("bars", "feed_batches", "bar_uploads", "instruments", "asset_exclusions", "feeds", "trading_sessions")
 
 
 def data_root() -> str:

@@ -111,3 +111,12 @@ def test_replay_of_a_batch_that_stopped_after_storing_its_rows_builds_its_bars(s
     state = BarStreamState(spark, f"{root}/stopped", *tables)
     state.update(bars, 0)
     assert state.bars().count() == 1
+
+
+def test_late_rows_of_a_loaded_batch_are_loaded(spark):
+    rows = spark.createDataFrame([(1, "A", 7), (2, " A", 7), (3, None, 7), (4, "B", 8)], "bar_id bigint, asset_id string, batch_id bigint")
+    batches = spark.createDataFrame([(7, None), (8, None)], "batch_id bigint, replaces_batch_id bigint")
+    folder = tempfile.mkdtemp(prefix="bar-store-")
+    assert load_batches(spark, rows.where("bar_id in (1, 2, 4)"), batches, folder).count() == 3
+    assert same(load_batches(spark, rows, batches, folder), rows)
+    assert same(load_batches(spark, rows.where("bar_id = 3"), batches, folder), rows)

@@ -11,6 +11,7 @@ import pytest
 
 from barwise.operators.bars import sort_panel
 from barwise.operators.evaluate import union_results
+from barwise.plans.ingest import import_csv_bars
 from barwise.sources import normalize_columns, read_raw_csv, read_table, require_columns, write_csv, write_parquet
 
 
@@ -66,3 +67,26 @@ def test_union_by_name_fills_absent_columns(spark):
     b = spark.createDataFrame([("y", 2.0, 3)], "asset_class string, avg_corr double, p int")
     got = {r["asset_class"]: r["p"] for r in union_results(a, b).collect()}
     assert got == {"x": None, "y": 3}
+
+
+def test_csv_bars_come_back_character_by_character(spark, tmp_path):
+    """Made-up vendor notes with everything that a text file can trip over."""
+    notes = ['say "hi", twice', "back\\slash \\", "two\nlines\r\nand\rmore", "  outer blanks\t", "ünïcödé 漢字 🙂", '"', ",", "", None]
+    header = " NOTE ,Bar_ID,asset_id,DATE,open,high,low,close,volume,feed,batch_id, Ingested_At\n"
+    lines = []
+    for i, note in enumerate(notes):
+        quoted = "" if note is None else '"' + note.replace('"', '""') + '"'
+        lines.append(f'{quoted},{i}, aBc ,2026-01-05 09:30:00.123456,0.1,1e-7,NaN,x,12345678.000000001,f,7,2026-01-05T09:31\n')
+    lines.append(',99,,2026-13-05 09:30,,,,,,"",,soon\n')
+    path = tmp_path / "bars.csv"
+    path.write_bytes((header + "".join(lines)).encode())
+    rows = {r.bar_id: r for r in import_csv_bars(spark, str(path), str(tmp_path / "out")).collect()}
+    assert [rows[i].note for i in range(len(notes))] == [note or None for note in notes]
+    assert rows[0][1:11] == ("aBc", datetime(2026, 1, 5, 9, 30, 0, 123456), 0.1, 1e-7, None, None, 12345678.000000001, "f", 7, datetime(2026, 1, 5, 9, 31))
+    assert all(value is None for value in rows[99][1:])
+    path.write_text("bar_id, BAR_ID \n1,2\n")
+    with pytest.raises(ValueError, match="bar_id"):
+        import_csv_bars(spark, str(path))
+    path.write_text("bar_id,date\n1,2\n")
+    with pytest.raises(ValueError, match="asset_id.*open.*note"):
+        import_csv_bars(spark, str(path))
