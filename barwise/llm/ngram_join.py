@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.near_dedup import _MIX, FILTER_BITS, _confirm, _id_filter, _mixed, components, shingle_set
@@ -26,7 +26,9 @@ WORDS = 4
 SHARE, OF = 85, 100
 GROUP_ROWS = 300
 #: What one needless meeting of two sets costs, in index entries.
-MEETING_COST = 64.0
+MEETING_COST = 8.0
+#: The same for a set with more weak segments than the slack allows.
+THIN_COST = 10_000.0
 
 
 @lru_cache(maxsize=None)
@@ -53,14 +55,14 @@ def allocate(smallest: int, largest: int, share: int, of: int) -> tuple[int, int
 
     Similar sets of at most ``largest`` n-grams differ in at most ``apart``. A segment that is
     compared whole rules out one difference, one with deletions two, so the plan needs
-    ``apart + 1`` in all. What it has beyond that is slack for segments too small to tell sets
-    apart. The cost is the number of index entries, plus meetings of sets that share only half
+    ``apart + 1`` in all. What it has beyond that is slack, by which each set may leave out its
+    most frequent segments: those of one n-gram, or of a passage that many texts share. The cost is the number of index entries, plus meetings of sets that share only half
     of their n-grams, plus those of sets with more weak segments than the slack allows.
     """
     apart = 2 * largest * (of - share) // (of + share)
     best, plan = math.inf, (1, 1, 0)
     for deletions in sorted({0, 1, 2, 3, 4, *(apart * part // 16 for part in range(1, 9)), (apart + 2) // 2}):
-        for slack in sorted({0, 1, 2, 3, 4, 6, 8, 12, *(apart * part // 32 for part in range(1, 9))}):
+        for slack in sorted({0, 1, 2, 3, 4, 6, 8, 12, 16, *(apart * part // 32 for part in range(1, 13))}):
             segments = apart + 1 + slack - deletions
             if segments < max(deletions, 1):
                 continue
@@ -68,22 +70,26 @@ def allocate(smallest: int, largest: int, share: int, of: int) -> tuple[int, int
             plain = segments - deletions
             entries = plain + deletions * (1 + mean)
             meetings = (plain + deletions * (1 + mean) * 2) * 0.5**mean
-            weak = math.exp(-mean) * (plain + 2 * deletions * (1 + mean)) if segments > 1 else 0.0
-            cost = entries + MEETING_COST * meetings + 1e7 * _chance_above(weak, slack)
+            weak = math.exp(-mean) * (1 + mean) * (plain + 2 * deletions) if segments > 1 else 0.0
+            cost = entries + MEETING_COST * meetings + THIN_COST * _chance_above(weak, slack)
             if cost < best:
                 best, plan = cost, (segments, deletions, slack)
     return plan
 
 
-def signatures(grams: np.ndarray, share: int = SHARE, of: int = OF) -> np.ndarray:
-    """The index entries of a set: two sets that link have one in common.
+def signatures(grams: np.ndarray, share: int = SHARE, of: int = OF) -> tuple[np.ndarray, list[int]]:
+    """The index entries of a set, and how many it may leave out of each of two kinds.
 
     ``grams`` are sorted distinct hashes. A segment is a range of the hashes, and its entry a
-    hash of their sum, from which one n-gram is quickly taken off.
+    hash of their sum, from which one n-gram is quickly taken off. The lowest two bits of an
+    entry tell its kind: 0 and 1 for whole segments of a band of even or odd number, 2 for
+    segments with deletions. Two sets that link share an entry even when each leaves out its
+    most frequent ones, as many of kinds 0 and 1 as allowed: they agree in more segments than
+    either may leave out, and the rarest of these stays in both.
     """
-    n, found = len(grams), []
+    n, found, spare = len(grams), [], [0, 0]
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), spare
     starts = band_starts(share, of)
     own = int(np.searchsorted(starts, n, side="right")) - 1
     values = _mixed(grams * _MIX)
@@ -94,21 +100,22 @@ def signatures(grams: np.ndarray, share: int = SHARE, of: int = OF) -> np.ndarra
         segments, deletions, slack = allocate(-(-first * share // of), last, share, of)
         segment = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         borders = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        filled = segment[borders].astype(np.int64)
         sums, sizes = np.zeros(segments, np.uint64), np.zeros(segments, np.int64)
+        filled = segment[borders].astype(np.int64)
         sums[filled] = np.add.reduceat(values, borders)
         sizes[filled] = np.diff(np.r_[borders, n])
         numbers = np.arange(segments, dtype=np.uint64)
         salt = _mixed((numbers + np.uint64(band << 32) + np.uint64(1)) * _MIX)
-        inside = segment < deletions
-        shorter = sums[segment[inside].astype(np.int64)] - values[inside]
-        places = segment[inside].astype(np.int64)
-        # an empty remainder tells nothing; only a set with too many of them is indexed by those as well
-        tolerated = np.where(numbers < deletions, 2, 1)
-        thin = int(tolerated[sizes < tolerated].sum()) > slack
-        whole, rest = (sizes > 0) | thin, (sizes[places] > 1) | thin
-        found += [_mixed(sums[whole] * _MIX + salt[whole]), _mixed(shorter[rest] * _MIX + salt[places[rest]])]
-    return np.unique(np.concatenate(found)).view(np.int64)
+        entries = _mixed(sums * _MIX + salt) & ~np.uint64(3)
+        places = segment[segment < deletions].astype(np.int64)
+        shorter = _mixed((sums[places] - values[: len(places)]) * _MIX + salt[places]) & ~np.uint64(3)
+        # nothing tells less than an empty segment or remainder; a set with too many is indexed by those as well
+        weak = 2 * int((sizes[:deletions] < 2).sum())
+        whole = sizes[:deletions] > 0 if weak <= slack else np.ones(deletions, bool)
+        rest = sizes[places] > 1 if weak <= slack else np.ones(len(places), bool)
+        spare[band % 2] = max(0, slack - weak)
+        found += [entries[deletions:] | np.uint64(band % 2), entries[:deletions][whole] | np.uint64(2), shorter[rest] | np.uint64(2)]
+    return np.unique(np.concatenate(found)).view(np.int64), spare
 
 
 def _index(docs: DataFrame, words: int, share: int, of: int) -> DataFrame:
@@ -120,10 +127,10 @@ def _index(docs: DataFrame, words: int, share: int, of: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = shingle_set(text, words)
                 key = hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None
-                rows.append((doc_id, len(grams), key, signatures(grams, share, of)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signatures"])
+                rows.append((doc_id, len(grams), key, *signatures(grams, share, of)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signatures", "spare"])
 
-    return docs.select("doc_id", "text").mapInPandas(index, "doc_id bigint, n_shingles bigint, set_key binary, signatures array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(index, "doc_id bigint, n_shingles bigint, set_key binary, signatures array<bigint>, spare array<int>")
 
 
 def _compared(groups: DataFrame, docs: DataFrame, words: int, share: int, of: int) -> DataFrame:
@@ -165,11 +172,16 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     sets = saved(_index(docs, words, share, of), "ngram-sets")
     found = sets.where("set_key is not null")
     first = saved(found.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-ngram-sets")
-    entries = found.join(first.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("signatures").alias("entry"))
-    met = saved(
-        entries.groupBy("entry").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("entry", "a"), "shared-entries"
-    )
-    star = met.join(entries, "entry").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    distinct = found.join(first.select("doc_id"), "doc_id", "left_semi")
+    # One shuffle of the entries serves their count and the join with it.
+    entries = distinct.select("doc_id", F.explode("signatures").alias("entry")).repartition("entry")
+    often = entries.groupBy("entry").agg(F.count("doc_id").alias("sets")).where("sets > 1")
+    kind = F.col("entry").bitwiseAND(3).cast("int")
+    rank = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("sets"), "entry"))
+    shared = entries.join(often, "entry").withColumn("kind", kind).withColumn("rank", rank).join(distinct.select("doc_id", "spare"), "doc_id")
+    kept = saved(shared.where(F.col("rank") > F.coalesce(F.get("spare", F.col("kind")), F.lit(0))).select("doc_id", "entry"), "shared-entries")
+    met = kept.groupBy("entry").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("entry", "a")
+    star = met.join(kept, "entry").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     clusters = saved(components(star).select("doc_id", F.col("component_id").alias("cluster")), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     clusters = saved(clusters.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))), "clusters")

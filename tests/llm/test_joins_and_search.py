@@ -121,7 +121,10 @@ def test_linked_sets_share_an_index_entry():
                 removed += 1
             one, other = np.sort(pool[:size]), np.sort(pool[removed : size + added])
             if 100 * (size - removed) >= 85 * (size + added):
-                assert np.intersect1d(ngram_join.signatures(one), ngram_join.signatures(other)).size
+                (mine, spare), (theirs, theirs_spare) = ngram_join.signatures(one), ngram_join.signatures(other)
+                common = np.intersect1d(mine, theirs)
+                kinds = [int((common & 3 == kind).sum()) for kind in range(3)]
+                assert kinds[2] or any(kinds[k] > max(spare[k], theirs_spare[k]) for k in range(2))
 
 
 def brute_ranking(texts, items):
