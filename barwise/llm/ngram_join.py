@@ -173,8 +173,8 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     found = sets.where("set_key is not null")
     first = saved(found.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-ngram-sets")
     distinct = found.join(first.select("doc_id"), "doc_id", "left_semi")
-    # One shuffle of the entries serves their count and the join with it.
-    entries = distinct.select("doc_id", F.explode("signatures").alias("entry")).repartition("entry")
+    # One shuffle of the entries serves their count and the join with it: both need the same rows.
+    entries = distinct.select("doc_id", F.explode("signatures").alias("entry")).where("entry is not null and doc_id is not null").repartition("entry")
     often = entries.groupBy("entry").agg(F.count("doc_id").alias("sets")).where("sets > 1")
     kind = F.col("entry").bitwiseAND(3).cast("int")
     rank = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("sets"), "entry"))
