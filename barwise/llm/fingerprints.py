@@ -86,8 +86,14 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     The edited text has the last quarter of the characters replaced by the first as many of
     the next document in doc_id order (the first follows the last). Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
+
+    Rows that share a doc_id are one document, with the last of their texts in code point
+    order. A null text counts as empty, and rows without a doc_id have no place in the order
+    and are left out. A single document is its own next one; an empty table gives an empty
+    result, and other columns are ignored.
     """
-    texts = docs.select("doc_id", text_of().alias("text"))
+    texts = docs.where("doc_id is not null").select("doc_id", text_of().alias("text")).repartition("doc_id")
+    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     links = neighbours(texts.select("doc_id", F.char_length("text").alias("n_chars")))
     placed = texts.join(links, "doc_id")
     quarter = F.floor(F.col("previous_chars") / 4).cast("int")

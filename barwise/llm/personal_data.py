@@ -150,11 +150,14 @@ def build_graph(texts: list[str], found: list[tuple[list[Span], list[Span]]]) ->
         tokens = sorted(signal_tokens(text) + repeated_names(text, good))
         observed = sorted([(start, end, kind) for kind, start, end in good] + [(start, end, OTHER) for _, start, end in bad])
         latest: dict[str, int] = {}
-        at, first = 0, len(graph.owner)
+        ahead, first = 0, len(graph.owner)
+        touching: list[tuple[int, int, int]] = []
         for start, end in tokens:
-            while at < len(observed) and observed[at][1] <= start:
-                at += 1
-            over = [kind for begin, _, kind in observed[at : at + 8] if begin < end]
+            while ahead < len(observed) and observed[ahead][0] < end:
+                touching.append(observed[ahead])
+                ahead += 1
+            touching = [span for span in touching if span[1] > start]
+            over = [kind for _, _, kind in touching]
             node = len(graph.owner)
             graph.owner.append(owner)
             graph.spans.append((start, end))
@@ -162,7 +165,7 @@ def build_graph(texts: list[str], found: list[tuple[list[Span], list[Span]]]) ->
             graph.shapes.append(_shape(text[start:end]))
             if node > first and start - graph.spans[node - 1][1] <= 3:
                 graph.chain.append((node - 1, node))
-            addresses = [text[begin:stop] for begin, stop, kind in observed[at : at + 8] if begin < end and kind == 0]
+            addresses = [text[begin:stop] for begin, stop, kind in touching if kind == 0]
             for key in set().union(*map(_keys, [text[start:end], *addresses])):
                 if key in latest and latest[key] != node:
                     graph.skip.append((latest[key], node))
@@ -186,7 +189,7 @@ class FieldModel:
         repeats = np.flatnonzero(graph.unlabelled_repeats())
         nodes[repeats] = np.maximum(nodes[repeats], self.unseen)
         seen = np.array(graph.seen, np.int64)
-        nodes[seen >= 0] = -30.0
+        nodes[seen >= 0] = -1e9  # out of reach of any number of linked tokens
         nodes[seen >= 0, seen[seen >= 0]] = 0.0
         pairs = np.array(graph.chain + graph.skip, np.int64).reshape(-1, 2)
         tables = np.concatenate([np.repeat(self.chain[None], len(graph.chain), 0), np.repeat(self.skip[None], len(graph.skip), 0)])

@@ -21,17 +21,32 @@ RECORD_SCHEMA = (
 )
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
-#: A head may lack its end tag. Of what it can hold, only the title has text that is not hidden by itself.
-_HIDDEN = re.compile(
-    r"<head\b[^>]*>(?:(?!<body\b).)*?</head\s*>|<title\b[^>]*>.*?</title\s*>"
-    r"|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)",
-    re.I | re.S,
-)
+_OPENING = re.compile(r"<(?:(head|title|script|style|noscript|template)\b|!--)", re.I)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("head", "title", "script", "style", "noscript", "template")}
+_COMMENT_END, _TAG_END, _BODY = re.compile("-->"), re.compile(">"), re.compile(r"<body\b", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|main|blockquote|pre|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_HTML = re.compile(r"<html\b[^>]*", re.I)
+_LANG = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_TITLE = re.compile(r"<title\b", re.I)
+_ANCHOR = re.compile(r"<a\b", re.I)
+_HREF = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+
+class Ahead:
+    """What comes next in a page. Each place is searched once for each pattern, so that pages of unclosed tags take no longer than others."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.found: dict[re.Pattern[str], tuple[int, re.Match[str] | None]] = {}
+
+    def next(self, pattern: re.Pattern[str], at: int) -> re.Match[str] | None:
+        """The first match from ``at`` on; ``at`` never falls from one call for a pattern to the next."""
+        start, match = self.found.get(pattern, (-1, None))
+        if start < at:
+            match = pattern.search(self.page, at)
+            self.found[pattern] = (match.start() if match else len(self.page) + 1, match)
+        return match
 
 
 def digest(data: bytes) -> str:
@@ -39,22 +54,67 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def without_hidden(page: str) -> str:
+    """The page with a space for each comment and each element that is not shown.
+
+    Scripts, styles, templates and comments reach to the end of the page if nothing closes
+    them. A head that is not closed before the body hides only its title, as everything else
+    in it that has text is hidden by itself.
+    """
+    ahead, shown, at, last = Ahead(page), [], 0, 0
+    while opening := _OPENING.search(page, at):
+        name, at = (opening[1] or "").lower(), opening.end()
+        tag_end = ahead.next(_TAG_END, at) if name else opening
+        if not tag_end:
+            continue
+        closing = ahead.next(_CLOSING[name] if name else _COMMENT_END, tag_end.end())
+        if name == "head" and closing:
+            body = ahead.next(_BODY, tag_end.end())
+            closing = None if body and body.start() < closing.start() else closing
+        if closing or name not in ("head", "title"):
+            shown += [page[last : opening.start()], " "]
+            at = last = closing.end() if closing else len(page)
+    return "".join(shown) + page[last:]
+
+
+def _replaced(tags: re.Pattern[str], new: str, page: str) -> str:
+    stop = page.rfind(">") + 1  # no tag ends after this
+    return tags.sub(new, page[:stop]) + page[stop:]
+
+
 def plain_text(page: str) -> str:
     """The visible text: hidden elements and tags go, block elements end lines."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _replaced(_TAG, "", _replaced(_BREAK, "\n", without_hidden(page)))
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _title(page: str) -> str | None:
+    opening = _TITLE.search(page)
+    start = page.find(">", opening.end()) + 1 if opening else 0
+    closing = _CLOSING["title"].search(page, start) if start else None
+    return page[start : closing.start()] if closing else None
+
+
+def _links(page: str) -> Iterator[str]:
+    ahead, at = Ahead(page), 0
+    while anchor := _ANCHOR.search(page, at):
+        tag_end, link = ahead.next(_TAG_END, anchor.end()), ahead.next(_HREF, anchor.end())
+        at = tag_end.start() if tag_end else len(page)
+        if link and link.start() < at:
+            at = link.end()
+            yield link[1] or link[2] or link[3] or ""
+
+
 def page_metadata(page: str) -> str:
     """Title, language and outgoing links as ``name: value`` lines."""
-    fields = []
-    title, lang = _TITLE.search(page), _LANG.search(page)
-    if title:
-        fields.append("title: " + " ".join(html.unescape(title[1]).split()))
+    fields, title = [], _title(page)
+    if title is not None:
+        fields.append("title: " + " ".join(html.unescape(title).split()))
+    lang = next(filter(None, (_LANG.search(tag[0]) for tag in _HTML.finditer(page))), None)
     if lang:
         fields.append("language: " + lang[1])
-    fields += ["outlink: " + " ".join(html.unescape(a or b or c).split()) for a, b, c in _LINK.findall(page)]
+    fields += ["outlink: " + " ".join(html.unescape(link).split()) for link in _links(page)]
     return "".join(f"{field}\r\n" for field in fields)
 
 

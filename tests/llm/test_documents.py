@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter
 from types import SimpleNamespace
@@ -127,6 +129,16 @@ def test_personal_data_adds_repeats_of_found_addresses(spark):
     assert added == {(0, "email", "maria.lopez"), (1, "email", "ana.ruiz7")}
 
 
+def test_all_addresses_of_one_token_are_linked_to_later_mentions(spark):
+    """Made-up addresses, joined by commas without a blank."""
+    names = [f"{word}.x{i}" for i, word in enumerate(WORDS[:4] * 3)]
+    text = ",".join(f"{name}@mail.example.com" for name in names) + " wrote: " + " and ".join(names)
+    fillers = [f"See part.list{i % 10} and file.name in part.list{i % 10}." for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate([text, *fillers])), "doc_id bigint, text string")
+    spans = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).where("doc_id = 0").first().spans
+    assert {text[s.start : s.end] for s in spans if s.added} == {name for name in names if len(name) >= personal_data.MIN_KEY}
+
+
 def test_near_copies_ignore_case_and_blank_texts(docs):
     rows = {r.doc_id: r for r in near_dedup.near_copies(docs).collect()}
     assert [rows[i].component_id for i in range(8)] == [0, 1, 2, 3, 3, 5, 5, 5]
@@ -155,6 +167,22 @@ def test_fingerprints_estimate_weighted_similarity(docs):
     assert np.mean(np.equal(rows[5], rows[6])) > 0.9 and np.mean(np.equal(rows[5], rows[8])) < 0.2
 
 
+def test_edits_are_followed_document_by_document(spark):
+    """Repeated rows, two texts under one id, and rows without an id or text."""
+    texts = {1: "one two three four " * 5, 4: "", 6: "five six seven eight nine ten", 9: "zeta " * 40}
+    rows = [*texts.items()] * 4 + [(4, None), (6, "five"), (None, "lost")]
+    found = {r.doc_id: r for r in fingerprints.edit_sensitivity(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert fingerprints.edit_sensitivity(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == len(texts) == len(found)
+    order = sorted(texts)
+    for i, doc_id in enumerate(order):
+        text, following = texts[doc_id], texts[order[(i + 1) % len(order)]]
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + following[:quarter]
+        assert found[doc_id].n_chars == len(text)
+        assert found[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert (found[doc_id].fingerprint == found[doc_id].edited_fingerprint) == (found[doc_id].near_edited == 1)
+
+
 def test_byte_chances_sum_to_one(spark):
     import pandas as pd
 
@@ -233,6 +261,21 @@ def test_plain_text_of_a_page_without_head_end():
     assert warc.plain_text(head + "</head><body><p>One</p>two") == "One\ntwo"
 
 
+def test_elements_without_an_end_hide_what_they_hide_in_a_browser():
+    assert warc.plain_text("a<script>b<p>c") == warc.plain_text("a<!-- b<p>c") == "a"
+    assert warc.plain_text("a<title>b") == "ab" and warc.plain_text("a<b") == "a<b"
+    page = "<html class=x><html lang='nl'><a name=n><a href=\"/x>y\">1</a><a title=t href=/z>2</a><a href="
+    assert warc.page_metadata(page) == "language: nl\r\noutlink: /x>y\r\noutlink: /z\r\n"
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<head>", "<title>", "<html ", "<script", "<p ", "<a href='"])
+def test_long_pages_of_open_tags_take_seconds(tag):
+    start = time.monotonic()
+    page = tag * (1_000_000 // len(tag))
+    warc.plain_text(page), warc.page_metadata(page)
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("job", [
     exact_dedup.exact_copies, sharding.shard_documents, mixing.mix_sources, near_dedup.near_copies, fingerprints.edit_sensitivity,
     lambda d: packing.pack_documents(d, jobs.tokenizer_definition()),
