@@ -30,17 +30,9 @@ def ema_values(x: np.ndarray, span: float, start: float = float("nan")) -> np.nd
     was (its output repeats the last average); rows before the first value stay missing.
     ``start`` continues an average kept from earlier rows (the state of an incremental run).
     """
-    a = 2.0 / (span + 1.0)
-    b = 1.0 - a
-    out = np.full(len(x), np.nan)
-    e = start
-    started = bool(np.isfinite(start))
-    for i, v in enumerate(x):
-        if np.isfinite(v):
-            e = (b * e + a * v) if started else v
-            started = True
-        out[i] = e
-    return out
+    values = np.concatenate([[start], x])
+    values[~np.isfinite(values)] = np.nan
+    return pd.Series(values).ewm(span=span, adjust=False, ignore_na=True).mean().to_numpy()[1:]
 
 
 MACD_COLUMNS = ("ema12", "ema26", "macd", "macd_signal", "macd_hist")

@@ -80,11 +80,12 @@ def copy_groups(std: DataFrame, id_col: str = "bar_id") -> DataFrame:
     ``n_copies`` its size. ``n_same_ts`` counts all rows, copies included, that share the
     group's non-null asset and date (null when either is null). It is a window over the
     groups themselves: copies are already folded, so an (asset, date) holds only its few
-    differing versions, and the raw rows are read once.
+    differing versions, and the raw rows are read once. Groups without an asset or date each
+    form a partition of their own, so that many of them do not meet in one task.
     """
     groups = std.groupBy(*CORE).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("n_copies"))
-    same_ts = Window.partitionBy("asset_id", "date")
     keyed = F.col("asset_id").isNotNull() & F.col("date").isNotNull()
+    same_ts = Window.partitionBy("asset_id", "date", F.when(~keyed, F.col(id_col)))
     return groups.withColumn("n_same_ts", F.when(keyed, F.sum("n_copies").over(same_ts)))
 
 

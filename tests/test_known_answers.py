@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.bars import resample_ohlcv
-from barwise.operators.evaluate import forecast_metrics
+from barwise.functions.columns import parse_timestamp_text
+from barwise.operators.evaluate import forecast_metrics, overall_summary
 from barwise.operators.features import regime_features
 from barwise.operators.indicators import chunked_ema, ema_values, macd, stochastic
+from barwise.operators.quality import copy_groups
+from barwise.operators.splits import validation_tail
 
 # Every bar below is made up for the test.
 T0 = datetime(2026, 1, 5, 0, 0)
@@ -151,3 +154,39 @@ def test_sequence_windows_need_38_finite_rows(spark, n, expected):
     if got:
         assert got[0]["i"] == 19 and got[0]["window"] == [float(i % 7) for i in range(20)]
         assert got[0]["target_k"] == float(34 % 7)
+
+
+def test_upload_dates_are_read_in_four_forms_and_impossible_ones_are_null(spark):
+    texts = {
+        "2026-01-05 09:30:15": datetime(2026, 1, 5, 9, 30, 15), "2026-01-05T09:30": datetime(2026, 1, 5, 9, 30),
+        "2026/01/05 09:30": datetime(2026, 1, 5, 9, 30), "2026-01-05 09:30:15.250": datetime(2026, 1, 5, 9, 30, 15, 250_000),
+        "2026-13-05 09:30:15": None, "2026-02-30T09:30": None, "2026-01-05 09:30:60": None, " 2026-01-05T09:30": None, "": None, "x": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_timestamp_text("t").alias("at")).collect()
+    assert {r.t: r.at for r in rows} == texts
+
+
+def test_validation_tail_is_the_end_of_all_series_in_order(spark):
+    rows = [(asset, T0 + timedelta(minutes=i)) for asset, n in (("B", 4), ("A", 110), ("C", 6)) for i in range(n)]
+    train = spark.createDataFrame(rows, "asset_id string, date timestamp_ntz")
+    held = {(r.asset_id, r.date) for r in validation_tail(train).where("role = 'validation'").collect()}
+    assert held == set(sorted(rows)[-12:])
+    with pytest.raises(ValueError, match="only 120 training windows"):
+        validation_tail(train, min_rows=121)
+
+
+def test_overall_summary_weighs_assets_alike_and_has_its_row_without_any(spark):
+    rows = [("A", "fx", "ok", 0.5, 0.6, 1.0), ("B", "fx", "ok", None, 0.8, 1.0), ("C", "stock", "ok", 0.1, 0.1, 0.4), ("D", "stock", "skipped", 9.0, 9.0, 9.0)]
+    schema = "asset_id string, asset_class string, status string, corr_pred_vs_actual double, trend_accuracy double, pred_ok_rate double"
+    results = spark.createDataFrame(rows, schema)
+    found = {r.asset_class: tuple(r)[1:] for r in overall_summary(results).collect()}
+    assert found == {"fx": (2, 0.5, pytest.approx(0.7), 1.0), "stock": (1, 0.1, 0.1, 0.4), "__all__": (3, pytest.approx(0.3), pytest.approx(0.5), pytest.approx(0.8))}
+    assert [tuple(r) for r in overall_summary(results.limit(0)).collect()] == [("__all__", 0, None, None, None)]
+
+
+def test_rows_without_asset_or_date_share_no_time(spark):
+    rows = [(1, "A", T0, 1.0), (2, "A", T0, 2.0), (3, "A", T0, 2.0), (4, "A", None, 1.0), (5, "A", None, 2.0), (6, None, None, 1.0), (7, None, T0, 1.0)]
+    bars = spark.createDataFrame(rows, "bar_id bigint, asset_id string, date timestamp_ntz, close double")
+    bars = bars.select("*", *[F.col("close").alias(c) for c in ("open", "high", "low", "volume")])
+    found = {r.bar_id: (r.n_copies, r.n_same_ts) for r in copy_groups(bars).collect()}
+    assert found == {1: (1, 3), 2: (2, 3), 4: (1, None), 5: (1, None), 6: (1, None), 7: (1, None)}
