@@ -152,6 +152,24 @@ def _compared(groups: DataFrame, docs: DataFrame, words: int, share: int, of: in
     return dealt.applyInPandas(_confirm(share, of), "a bigint, b bigint")
 
 
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with a doc_id in ``ids``, and perhaps a few others.
+
+    A bitmap of the ids goes to the rows, so that these stay where they are read. With more ids
+    than it can tell apart, a join decides.
+    """
+    if ids.count() > 1 << (FILTER_BITS - 3):
+        return rows.join(ids.select("doc_id"), "doc_id", "left_semi")
+    bitmap = rows.sparkSession.sparkContext.broadcast(_id_filter(ids))
+
+    @F.pandas_udf("boolean")
+    def known(cells: pd.Series) -> pd.Series:
+        places = cells.to_numpy(np.int64)
+        return pd.Series((bitmap.value[places >> 6] >> (places & 63)) & 1 == 1)
+
+    return rows.where(known(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)))
+
+
 def _labelled(clusters: DataFrame, links: DataFrame) -> DataFrame:
     found = components(links).select("doc_id", "component_id")
     return clusters.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -171,14 +189,15 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     ship_library(docs.sparkSession)
     sets = saved(_index(docs, words, share, of), "ngram-sets")
     found = sets.where("set_key is not null")
-    first = saved(found.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-ngram-sets")
-    distinct = found.join(first.select("doc_id"), "doc_id", "left_semi")
+    lowest = found.groupBy("set_key").agg(F.min(F.struct("doc_id", "spare")).alias("lowest"))
+    first = saved(lowest.select("set_key", "lowest.*"), "distinct-ngram-sets")
+    distinct = _rows_of(found.select("doc_id", "signatures"), first)
     # One shuffle of the entries serves their count and the join with it: both need the same rows.
     entries = distinct.select("doc_id", F.explode("signatures").alias("entry")).where("entry is not null and doc_id is not null").repartition("entry")
     often = entries.groupBy("entry").agg(F.count("doc_id").alias("sets")).where("sets > 1")
     kind = F.col("entry").bitwiseAND(3).cast("int")
     rank = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("sets"), "entry"))
-    shared = entries.join(often, "entry").withColumn("kind", kind).withColumn("rank", rank).join(distinct.select("doc_id", "spare"), "doc_id")
+    shared = entries.join(often, "entry").withColumn("kind", kind).withColumn("rank", rank).join(first.select("doc_id", "spare"), "doc_id")
     kept = saved(shared.where(F.col("rank") > F.coalesce(F.get("spare", F.col("kind")), F.lit(0))).select("doc_id", "entry"), "shared-entries")
     met = kept.groupBy("entry").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("entry", "a")
     star = met.join(kept, "entry").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
