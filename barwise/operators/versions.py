@@ -16,13 +16,14 @@ def bar_versions(bars: DataFrame, reload_batches: DataFrame) -> DataFrame:
     never had. Of rows that arrive together the last one counts, and equal values in a row
     are one version. Everything follows from arrival times and row ids, never from the order
     of loading. Copies are folded before any window, so a bar delivered again and again has
-    one row per arrival and set of values.
+    one row per arrival and set of values. All steps after that work inside one bar, so the
+    folded rows move once, to their bar's partition.
     """
     second = reload_batches.select("batch_id").distinct().withColumn("_again", F.lit(True))
     marked = bars.join(second, "batch_id", "left").withColumn("_again", F.coalesce("_again", F.lit(False)))
     folded = marked.groupBy("asset_id", "date", *VALUES, "ingested_at", "_again").agg(
         F.min("bar_id").alias("_lowest"), F.max("bar_id").alias("_highest")
-    )
+    ).repartition("asset_id", "date")
     arrival = F.struct("ingested_at", "_lowest")
     earliest = F.min(arrival).over(Window.partitionBy("asset_id", "date", *VALUES))
     kept = folded.withColumn("_earliest", earliest).where(~F.col("_again") | (F.col("_earliest") == arrival))

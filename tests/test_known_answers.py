@@ -190,3 +190,11 @@ def test_rows_without_asset_or_date_share_no_time(spark):
     bars = bars.select("*", *[F.col("close").alias(c) for c in ("open", "high", "low", "volume")])
     found = {r.bar_id: (r.n_copies, r.n_same_ts) for r in copy_groups(bars).collect()}
     assert found == {1: (1, 3), 2: (2, 3), 4: (1, None), 5: (1, None), 6: (1, None), 7: (1, None)}
+
+
+def test_bar_versions_move_folded_rows_once(spark):
+    from barwise.plans.deliveries import bar_versions_known
+    from tests.conftest import data_dir
+
+    plan = bar_versions_known(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(asset_id") <= 2
