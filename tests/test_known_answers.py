@@ -198,3 +198,18 @@ def test_bar_versions_move_folded_rows_once(spark):
 
     plan = bar_versions_known(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(asset_id") <= 2
+
+
+def test_suspicious_rows_from_copy_groups_equal_those_of_all_rows(spark):
+    from barwise.operators.quality import copy_groups, quality_flags, suspicious_in_groups, suspicious_rows
+
+    # Made-up bars: copies, a repeated row id, two versions of one bar, and missing keys and values.
+    rows = [(1, "A", "10:00", 2.0), (2, "A", "10:00", 2.0), (2, "A", "10:00", 2.0), (3, "A", "10:05", 2.0), (4, "A", "10:05", 9.0), (5, "A", "10:10", 2.0),
+            (6, None, "10:00", 2.0), (7, None, "10:00", 2.0), (8, "A", None, 2.0), (9, "A", "10:15", None), (10, "Z", "10:00", 2.0), (None, "A", "10:20", 2.0)]
+    bars = spark.createDataFrame(rows, "bar_id long, asset_id string, time string, close double").selectExpr(
+        "bar_id", "asset_id", "cast(concat('2026-01-05 ', time) as timestamp_ntz) date", "2.0D open", "3.0D high", "1.0D low", "close", "1.0D volume")
+    known = spark.createDataFrame([("A", "stock")], "asset_id string, asset_class string")
+    columns = ["bar_id", "issues", "asset_id", "asset_class", "date", "close"]
+    found = suspicious_in_groups(bars, copy_groups(bars), known).select(*columns).collect()
+    assert sorted(map(str, found)) == sorted(map(str, suspicious_rows(quality_flags(bars, known)).select(*columns).collect()))
+    assert len(found) == 10
