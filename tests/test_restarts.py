@@ -120,3 +120,14 @@ def test_late_rows_of_a_loaded_batch_are_loaded(spark):
     assert load_batches(spark, rows.where("bar_id in (1, 2, 4)"), batches, folder).count() == 3
     assert same(load_batches(spark, rows, batches, folder), rows)
     assert same(load_batches(spark, rows.where("bar_id = 3"), batches, folder), rows)
+
+
+def test_a_backlog_of_small_batches_is_taken_in_at_once(spark):
+    folder, work = tempfile.mkdtemp(prefix="bar-tables-"), tempfile.mkdtemp(prefix="bar-stream-")
+    # Made-up bars, each delivered in a batch of its own.
+    bars = [(i, f"2026-01-05 {10 + i // 4}:{15 * (i % 4):02d}:00", 2.0 + i % 3, 1.5 + i % 5, i) for i in range(40)]
+    write_tables(folder, spark, bars, range(40))
+    state = streaming.stream_bars(spark, folder, work)
+    assert spark.read.parquet(state.path("bars_15m")).select("_epoch").distinct().count() == 1
+    full = indicators.bars_15m(spark, folder)
+    assert full.count() == 40 and same(state.bars().select(*indicators.BAR_COLUMNS), full.select(*indicators.BAR_COLUMNS))
