@@ -131,3 +131,10 @@ def test_a_backlog_of_small_batches_is_taken_in_at_once(spark):
     assert spark.read.parquet(state.path("bars_15m")).select("_epoch").distinct().count() == 1
     full = indicators.bars_15m(spark, folder)
     assert full.count() == 40 and same(state.bars().select(*indicators.BAR_COLUMNS), full.select(*indicators.BAR_COLUMNS))
+    for name, streamed, whole in (
+        ("stoch", state.stoch(), indicators.stoch_panel(spark, folder)),
+        ("macd", state.macd(), indicators.macd_panel(spark, folder).select(*state.macd().columns)),
+    ):
+        assert spark.read.parquet(state.path(name)).select("_epoch").distinct().count() == 1
+        cols = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in whole.dtypes]
+        assert same(streamed.select(*whole.columns).select(*cols), whole.select(*cols))
