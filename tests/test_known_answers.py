@@ -193,11 +193,15 @@ def test_rows_without_asset_or_date_share_no_time(spark):
 
 
 def test_bar_versions_move_folded_rows_once(spark):
-    from barwise.plans.deliveries import bar_versions_known
-    from tests.conftest import data_dir
-
-    plan = bar_versions_known(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(asset_id") <= 2
+    from barwise.operators.versions import bar_versions
+
+    bars = spark.sql(
+        "select id bar_id, id batch_id, string(id) asset_id, cast(date_add(date'2026-01-05', int(id)) as timestamp_ntz) date, "
+        "cast(date_add(date'2026-02-05', int(id)) as timestamp_ntz) ingested_at, "
+        "double(id) open, double(id) high, double(id) low, double(id) close, double(id) volume from range(10)"
+    )
+    plan = bar_versions(bars, spark.range(1).toDF("batch_id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(asset_id") == 2
 
 
 def test_suspicious_rows_from_copy_groups_equal_those_of_all_rows(spark):
