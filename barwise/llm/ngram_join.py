@@ -4,7 +4,9 @@ Two sets that share most of their n-grams differ in few, and how few follows fro
 Sets are therefore grouped in bands of size, and a band's plan cuts the universe of hashed
 n-grams into so many segments that two similar sets must agree in one: wholly, or up to one
 n-gram in the segments that also index their one-deletion neighbourhoods. The plan of a band is
-the cheapest by a cost model. Sets that meet form clusters, and full sets decide inside them.
+the cheapest by a cost model. Of the sets that meet, short bit sketches, which never overstate a
+difference, rule out most that are too far apart; the others form clusters, and full sets decide
+inside them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from barwise.session import ship_library
 WORDS = 4
 SHARE, OF = 85, 100
 GROUP_ROWS = 300
+PARITY_BITS = 1024
 #: What one needless meeting of two sets costs, in index entries.
 MEETING_COST = 8.0
 #: The same for a set with more weak segments than the slack allows.
@@ -118,6 +121,16 @@ def signatures(grams: np.ndarray, share: int = SHARE, of: int = OF) -> tuple[np.
     return np.unique(np.concatenate(found)).view(np.int64), spare
 
 
+def parities(grams: np.ndarray) -> bytes:
+    """For each of ``PARITY_BITS`` cells, whether an odd number of the hashes falls there.
+
+    An n-gram that only one of two sets holds flips one bit, so they differ in at least as many
+    n-grams as their sketches in bits.
+    """
+    cells = (grams & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=PARITY_BITS) & 1).astype(np.uint8)).tobytes()
+
+
 def _index(docs: DataFrame, words: int, share: int, of: int) -> DataFrame:
     import hashlib
 
@@ -127,10 +140,47 @@ def _index(docs: DataFrame, words: int, share: int, of: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = shingle_set(text, words)
                 key = hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None
-                rows.append((doc_id, len(grams), key, *signatures(grams, share, of)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signatures", "spare"])
-
-    return docs.select("doc_id", "text").mapInPandas(index, "doc_id bigint, n_shingles bigint, set_key binary, signatures array<bigint>, spare array<int>")
+                rows.append((doc_id, len(grams), key, *signatures(grams, share, of), parities(grams)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signatures", "spare", "parities"])
+
+    schema = "doc_id bigint, n_shingles bigint, set_key binary, signatures array<bigint>, spare array<int>, parities binary"
+    return docs.select("doc_id", "text").mapInPandas(index, schema)
+
+
+def _near(share: int, of: int):
+    """Pairs (a, b) that join, in each group of one task, all sets whose sketches allow a link."""
+
+    def near(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values(["entry", "doc_id"], ignore_index=True)
+        ids, sizes = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
+        bits = np.frombuffer(b"".join(batch["parities"]), np.uint64).reshape(len(batch), -1)
+        borders = np.flatnonzero(np.r_[True, np.diff(batch["entry"]) != 0, True])
+        pairs = [np.zeros((0, 2), np.int64)]
+        for start, stop in zip(borders, borders[1:]):
+            left, waiting = np.arange(start + 1, stop), [start]
+            while len(left):
+                i = waiting.pop() if waiting else left[0]
+                left = left[left != i]
+                differ = np.bitwise_count(bits[left] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                close = differ * (of + share) <= (sizes[left] + sizes[i]) * (of - share)
+                pairs.append(np.column_stack([np.full(close.sum(), ids[i]), ids[left[close]]]))
+                waiting += left[close].tolist()
+                left = left[~close]
+        return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+
+    return near
+
+
+def _candidates(kept: DataFrame, first: DataFrame, share: int, of: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets with a common entry (doc_id, entry) that may link."""
+    # Copies share many entries; of entries with the same holders one is enough.
+    marks = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(seed)), 24)).alias(f"mark{seed}") for seed in (1, 2)]
+    holders = kept.groupBy("entry").agg(F.count("*").alias("sets"), *marks).where("sets > 1")
+    chosen = holders.groupBy("sets", "mark1", "mark2").agg(F.min("entry").alias("entry")).select("entry")
+    rows = saved(kept.join(chosen, "entry"), "met-sets")
+    buckets = max(64, rows.count() // 10_000)
+    met = rows.join(first.select("doc_id", "n_shingles", "parities"), "doc_id").groupBy(F.pmod(F.xxhash64("entry"), F.lit(buckets)))
+    return met.applyInPandas(_near(share, of), "a bigint, b bigint").where("a <> b").distinct()
 
 
 def _compared(groups: DataFrame, docs: DataFrame, words: int, share: int, of: int) -> DataFrame:
@@ -189,7 +239,7 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     ship_library(docs.sparkSession)
     sets = saved(_index(docs, words, share, of), "ngram-sets")
     found = sets.where("set_key is not null")
-    lowest = found.groupBy("set_key").agg(F.min(F.struct("doc_id", "spare")).alias("lowest"))
+    lowest = found.groupBy("set_key").agg(F.min(F.struct("doc_id", "spare", "n_shingles", "parities")).alias("lowest"))
     first = saved(lowest.select("set_key", "lowest.*"), "distinct-ngram-sets")
     distinct = _rows_of(found.select("doc_id", "signatures"), first)
     # One shuffle of the entries serves their count and the join with it: both need the same rows.
@@ -199,9 +249,7 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     rank = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("sets"), "entry"))
     shared = entries.join(often, "entry").withColumn("kind", kind).withColumn("rank", rank).join(first.select("doc_id", "spare"), "doc_id")
     kept = saved(shared.where(F.col("rank") > F.coalesce(F.get("spare", F.col("kind")), F.lit(0))).select("doc_id", "entry"), "shared-entries")
-    met = kept.groupBy("entry").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("entry", "a")
-    star = met.join(kept, "entry").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    clusters = saved(components(star).select("doc_id", F.col("component_id").alias("cluster")), "clusters")
+    clusters = saved(components(_candidates(kept, first, share, of)).select("doc_id", F.col("component_id").alias("cluster")), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     clusters = saved(clusters.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))), "clusters")
 

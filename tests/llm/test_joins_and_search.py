@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barwise.llm import ngram_join, ranked_search, spelling
+from barwise.llm import near_dedup, ngram_join, ranked_search, spelling
 
 SCHEMA = "doc_id bigint, text string, word string, n int, part int, cluster int"
 
@@ -127,6 +127,29 @@ def test_linked_sets_share_an_index_entry():
                 assert kinds[2] or any(kinds[k] > max(spare[k], theirs_spare[k]) for k in range(2))
 
 
+def test_texts_with_a_common_passage_form_no_cluster(spark):
+    """Made-up pages of which half is one passage meet in the index, but none is compared in full."""
+    passage = [f"p{i}" for i in range(60)]
+    pages = [" ".join([*passage, *(f"own{i}x{k}" for k in range(60))]) for i in range(200)]
+    sets = spark.createDataFrame([(i, *grams) for i, grams in enumerate(map(indexed, [*pages, pages[0] + " end"]))], "doc_id bigint, n_shingles bigint, parities binary")
+    met = sets.selectExpr("doc_id", "1L AS entry")
+    assert [tuple(sorted(row)) for row in ngram_join._candidates(met, sets, 85, 100).collect()] == [(0, 200)]
+
+
+def indexed(text):
+    grams = near_dedup.shingle_set(text, 4)
+    return len(grams), ngram_join.parities(grams)
+
+
+def test_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    for size in (1, 20, 400, 9000):
+        pool = draw.integers(0, 2**64, size + 300, dtype=np.uint64)
+        for apart in (0, 1, 7, 300):
+            one, other = (np.frombuffer(ngram_join.parities(np.sort(s)), np.uint64) for s in (pool[:size], pool[: size + apart]))
+            assert np.bitwise_count(one ^ other).sum() <= apart
+
+
 def brute_ranking(texts, items):
     terms = [re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate({c: c + 32 for c in range(65, 91)})) for t in texts]
     asked = {i: set(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))) for i, t in items}
