@@ -5,14 +5,14 @@ every node larger than a limit is split by one more token, and the sets of a sma
 compared with each other. Similar sets share most minwise tokens, so each tree brings a
 similar pair together with a fair chance, and independent trees raise it to the target
 recall. Sets that share much of their content with many others, such as pages of one
-template, part too often on long paths; they also meet in nodes of their rarest shingles,
-which no similar pair can avoid sharing. Sketches propose groups, full sets confirm every link, and a group reports only the
-links that join its parts, never all pairs.
+template, part too often on long paths; among themselves they are also joined exactly, by an
+index in which no linked pair can miss each other. Sketches propose groups, full sets confirm
+every link, and a group reports only the links that join its parts, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,6 @@ NODE_ROWS = 300
 TASK_ROWS = 3000
 MAX_DEPTH = 24
 FILTER_BITS = 27
-COUNT_BITS = 20
 #: Sketches of this estimated similarity go on to the exact check: three deviations under 0.85.
 PROPOSE = 0.75
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -92,11 +91,11 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _from_sets(docs: DataFrame, ids: DataFrame, make: Callable[[pd.Series, list[np.ndarray]], pd.DataFrame], schema: str) -> DataFrame:
-    """What ``make`` builds from the ids and whole shingle sets of the documents in ``ids`` and of a few others.
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole shingle sets (doc_id, shingles) of the documents in ``ids`` and of a few others.
 
-    The texts stay where they are read: a bitmap of the ids goes to them, and only what is
-    made of matching documents moves on. At any size it errs towards passing more documents.
+    The texts stay where they are read: a bitmap of the ids goes to them, and only the sets of
+    matching documents move on. At any size it errs towards passing more documents.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
@@ -105,50 +104,10 @@ def _from_sets(docs: DataFrame, ids: DataFrame, make: Callable[[pd.Series, list[
             cells = batch["cell"].to_numpy(np.int64)
             batch = batch[(bitmap.value[cells >> 6] >> (cells & 63)) & 1 == 1]
             if len(batch):
-                yield make(batch["doc_id"], [shingle_set(text) for text in batch["text"]])
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
 
     cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).alias("cell")
-    return docs.select("doc_id", "text", cell).mapInPandas(build, schema)
-
-
-def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    def make(doc_ids: pd.Series, sets: list[np.ndarray]) -> pd.DataFrame:
-        return pd.DataFrame({"doc_id": doc_ids, "shingles": [s.tobytes() for s in sets]})
-
-    return _from_sets(docs, ids, make, "doc_id bigint, shingles binary")
-
-
-def _rare_nodes(docs: DataFrame, ids: DataFrame, share: int, of: int) -> DataFrame:
-    """Nodes (doc_id, tree, node, depth) of documents in ``ids`` that share one of their rarest shingles.
-
-    In any common order of shingles, two linked sets share one among the first
-    ``n - ceil(n * share / of) + 1`` of each. The order goes by frequency, estimated from an
-    eighth of the documents, so that these are seldom the shingles of a template. A linked
-    pair is missed here only if every shingle it shares there is held by over ``NODE_ROWS``
-    of the documents.
-    """
-
-    def count(_, sets: list[np.ndarray]) -> pd.DataFrame:
-        cells, n = np.unique(np.concatenate(sets) >> np.uint64(64 - COUNT_BITS), return_counts=True)
-        return pd.DataFrame({"cell": cells.astype(np.int64), "n": n})
-
-    sample = ids.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(8)) == 0)
-    counted = _from_sets(docs, sample, count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    table = np.zeros(1 << COUNT_BITS, np.int64)
-    table[counted["cell"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-    frequency = docs.sparkSession.sparkContext.broadcast(table)
-
-    def rarest(doc_ids: pd.Series, sets: list[np.ndarray]) -> pd.DataFrame:
-        firsts = []
-        for s in sets:
-            order = np.argsort(frequency.value[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], kind="stable")
-            firsts.append(s[order[: len(s) + len(s) * -share // of + 1]].view(np.int64))
-        return pd.DataFrame({"doc_id": np.repeat(doc_ids.to_numpy(), [len(f) for f in firsts]), "node": np.concatenate(firsts)})
-
-    rare = saved(_from_sets(docs, ids, rarest, "doc_id bigint, node bigint").distinct(), "rare-shingles")
-    sizes = rare.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size").between(2, NODE_ROWS))
-    holders = rare.join(sizes, "node").groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
-    return holders.select(F.explode("ids").alias("doc_id"), F.lit(TREES).alias("tree"), F.xxhash64("ids").alias("node"), F.lit(0).alias("depth"))
+    return docs.select("doc_id", "text", cell).mapInPandas(build, "doc_id bigint, shingles binary")
 
 
 class Parts:
@@ -254,6 +213,8 @@ def near_copies(docs: DataFrame, share: int = 85, of: int = 100) -> DataFrame:
     many there are. Null, empty and blank texts are linked with nothing. Repeated rows show
     the same result; an empty table gives an empty one, and other columns are ignored.
     """
+    from barwise.llm.ngram_join import ngram_join, rows_of  # that module builds on this one
+
     ship_library(docs.sparkSession)
     schema = "doc_id bigint, n_shingles bigint, set_key binary, sketch binary, tokens array<bigint>"
     sets = saved(docs.select("doc_id", "text").mapInPandas(_sketches, schema), "sketches")
@@ -286,8 +247,6 @@ def near_copies(docs: DataFrame, share: int = 85, of: int = 100) -> DataFrame:
     part = F.when(F.col("doc_id") == F.col("lowest"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(dealt)
     nodes = nodes.withColumn("part", F.explode(part))
     nodes = nodes.select("doc_id", "tree", F.when(F.col("part") > 0, F.xxhash64("node", "part")).otherwise(F.col("node")).alias("node"), "depth")
-    if not crowded.isEmpty():
-        nodes = nodes.unionByName(saved(_rare_nodes(docs, crowded, share, of), "rare-nodes"))
     buckets = max(64, nodes.count() // TASK_ROWS)
     bucket = F.pmod(F.xxhash64("tree", "node"), F.lit(buckets))
     rows = nodes.join(first.select("doc_id", "sketch"), "doc_id").withColumn("bucket", bucket)
@@ -296,7 +255,11 @@ def near_copies(docs: DataFrame, share: int = 85, of: int = 100) -> DataFrame:
     full = _full_sets(docs, groups)
     buckets = max(64, groups.count() // 1000)
     compared = groups.join(full, "doc_id").groupBy(F.pmod(F.xxhash64("group"), F.lit(buckets)))
-    labels = components(compared.applyInPandas(_confirm(share, of), "a bigint, b bigint"))
+    links = compared.applyInPandas(_confirm(share, of), "a bigint, b bigint")
+    if not crowded.isEmpty():
+        exact = ngram_join(rows_of(docs.select("doc_id", "text"), crowded), WORDS, share, of)
+        links = links.unionByName(exact.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")))
+    labels = components(links)
 
     classes = first.select("doc_id").join(labels, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     keys = found.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(classes, "doc_id").select("set_key", "component_id")

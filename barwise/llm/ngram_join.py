@@ -202,7 +202,7 @@ def _compared(groups: DataFrame, docs: DataFrame, words: int, share: int, of: in
     return dealt.applyInPandas(_confirm(share, of), "a bigint, b bigint")
 
 
-def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows with a doc_id in ``ids``, and perhaps a few others.
 
     A bitmap of the ids goes to the rows, so that these stay where they are read. With more ids
@@ -241,7 +241,7 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     found = sets.where("set_key is not null")
     lowest = found.groupBy("set_key").agg(F.min(F.struct("doc_id", "spare", "n_shingles", "parities")).alias("lowest"))
     first = saved(lowest.select("set_key", "lowest.*"), "distinct-ngram-sets")
-    distinct = _rows_of(found.select("doc_id", "signatures"), first)
+    distinct = rows_of(found.select("doc_id", "signatures"), first)
     # One shuffle of the entries serves their count and the join with it: both need the same rows.
     entries = distinct.select("doc_id", F.explode("signatures").alias("entry")).where("entry is not null and doc_id is not null").repartition("entry")
     often = entries.groupBy("entry").agg(F.count("doc_id").alias("sets")).where("sets > 1")

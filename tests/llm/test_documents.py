@@ -153,6 +153,24 @@ def test_large_group_of_long_copies_is_one_component(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_copies(copies).collect()} == {0}
 
 
+def test_near_copies_whose_shingles_are_all_frequent(spark, monkeypatch):
+    """Made-up pages of 66 of 80 common passages: each passage is on hundreds of pages, and most pages are like one other."""
+    monkeypatch.setattr(near_dedup, "TASK_ROWS", 2)
+    monkeypatch.setattr(near_dedup, "MAX_DEPTH", 6)
+    draw, pages = np.random.default_rng(8), []
+    for _ in range(350):
+        order = draw.permutation(80)
+        pages += [np.sort(order[14:]), np.sort(np.r_[order[:4], order[18:]])]
+    has = np.array([np.isin(np.arange(80), page) for page in pages]).astype(int)
+    shared = has @ has.T
+    label = np.arange(700)
+    for i, j in np.argwhere(np.triu(100 * shared >= 85 * (132 - shared), 1)):
+        label[np.isin(label, label[[i, j]])] = min(label[i], label[j])
+    texts = ["x x x x " + " x x x x ".join(f"a{k} b{k}" for k in page) + " x x x x" for page in pages]
+    rows = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(label.tolist()))
+
+
 def test_near_copies_are_found_among_pages_of_one_template(spark):
     frame = [f"{WORDS[i % 17]}{i}" for i in range(184)]
     pages = [" ".join([*frame, *(f"own{i}x{k}" for k in range(20))]) for i in range(3000)]
