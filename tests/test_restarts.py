@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from barwise.operators.quality import CORE
 from barwise.plans import indicators, streaming
 from barwise.sources import table
 from barwise.sources.batches import ROWS, load_batches, superseded_batches
-from barwise.streaming.incremental import BarStreamState
+from barwise.streaming.incremental import BarStreamState, run_bar_stream
 from tests.conftest import data_dir
 
 
@@ -60,6 +65,21 @@ def test_stream_resumes_without_counting_a_batch_twice(spark):
         assert same(streamed.select(*full.columns).select(*cols), full.select(*cols))
 
 
+def test_a_backlog_of_any_size_is_one_micro_batch(spark, tmp_path):
+    """Two delivered files of 70 MB each; the filling is made up and no column the stream reads."""
+    full, _ = write_tables(str(tmp_path), spark, FIRST + LATER, [])
+    (tmp_path / "landing").mkdir()
+    rows = pq.read_table(tmp_path / "bars.parquet", columns=["bar_id", "batch_id", *CORE])
+    for batch in (1, 2):
+        part = rows.filter(pc.equal(rows["batch_id"], batch))
+        delivered = part.append_column("filling", pa.array([os.urandom(35 << 20) for _ in range(len(part))]))
+        pq.write_table(delivered, tmp_path / "landing" / f"{batch}.parquet", use_dictionary=False, coerce_timestamps="us")
+    tables = [table(spark, str(tmp_path), name) for name in ("instruments", "asset_exclusions")]
+    state = run_bar_stream(spark, f"{tmp_path}/landing", full.schema, *tables, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert state.bars().count() == 2
+    assert [r[0] for r in spark.read.parquet(state.path("bars_15m")).select("_epoch").distinct().collect()] == [0]
+
+
 def write_tables(folder, spark, bars, batches):
     """Made-up bars of one asset, with the tables a job reads beside them."""
     schema = table(spark, data_dir("sf0.001"), "bars").schema
