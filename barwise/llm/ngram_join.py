@@ -239,16 +239,18 @@ def ngram_join(docs: DataFrame, words: int = WORDS, share: int = SHARE, of: int
     ship_library(docs.sparkSession)
     sets = saved(_index(docs, words, share, of), "ngram-sets")
     found = sets.where("set_key is not null")
-    lowest = found.groupBy("set_key").agg(F.min(F.struct("doc_id", "spare", "n_shingles", "parities")).alias("lowest"))
+    lowest = found.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "parities")).alias("lowest"))
     first = saved(lowest.select("set_key", "lowest.*"), "distinct-ngram-sets")
-    distinct = rows_of(found.select("doc_id", "signatures"), first)
-    # One shuffle of the entries serves their count and the join with it: both need the same rows.
-    entries = distinct.select("doc_id", F.explode("signatures").alias("entry")).where("entry is not null and doc_id is not null").repartition("entry")
-    often = entries.groupBy("entry").agg(F.count("doc_id").alias("sets")).where("sets > 1")
+    distinct = rows_of(found.select("doc_id", "signatures", "spare"), first)
     kind = F.col("entry").bitwiseAND(3).cast("int")
+    spare = F.coalesce(F.get("spare", kind), F.lit(0)).alias("spare")
+    # One shuffle of the entries serves their count and the join with it: both need the same rows and columns.
+    exploded = distinct.select("doc_id", "spare", F.explode("signatures").alias("entry")).where("entry is not null and doc_id is not null")
+    entries = exploded.select("doc_id", "entry", spare).repartition("entry")
+    often = entries.groupBy("entry").agg(F.expr("count(doc_id, spare)").alias("sets")).where("sets > 1")
     rank = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("sets"), "entry"))
-    shared = entries.join(often, "entry").withColumn("kind", kind).withColumn("rank", rank).join(first.select("doc_id", "spare"), "doc_id")
-    kept = saved(shared.where(F.col("rank") > F.coalesce(F.get("spare", F.col("kind")), F.lit(0))).select("doc_id", "entry"), "shared-entries")
+    shared = entries.join(often, "entry").withColumn("kind", kind).withColumn("rank", rank)
+    kept = saved(shared.where("rank > spare").select("doc_id", "entry"), "shared-entries")
     clusters = saved(components(_candidates(kept, first, share, of)).select("doc_id", F.col("component_id").alias("cluster")), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     clusters = saved(clusters.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))), "clusters")
