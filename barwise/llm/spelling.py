@@ -64,7 +64,8 @@ def count_words(docs: DataFrame, slips: bool = False) -> DataFrame:
             if len(seen) > 500_000:
                 yield pd.DataFrame({"word": [w.decode("latin-1") for w in seen], "n": list(seen.values())})
                 seen.clear()
-        yield pd.DataFrame({"word": [w.decode("latin-1") for w in seen], "n": list(seen.values())})
+        if seen:  # a task without rows: an empty text column cannot be passed on
+            yield pd.DataFrame({"word": [w.decode("latin-1") for w in seen], "n": list(seen.values())})
 
     counted = docs.select("doc_id", "text").mapInPandas(count, "word string, n bigint")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)

@@ -60,6 +60,12 @@ def test_spelling_variants_equal_brute_force(spark, monkeypatch):
     assert any(forms.values()) and max(map(len, near.values())) > 3
 
 
+def test_words_are_counted_when_some_tasks_have_no_rows(spark):
+    """Three of the four partitions are empty, as when a file has fewer row groups than splits."""
+    docs = spark.range(0, 1, 1, 4).selectExpr("id doc_id", "repeat('letter ', 5) text")
+    assert [tuple(row) for row in spelling.count_words(docs).collect()] == [("letter", 5)]
+
+
 def test_gram_bound_covers_every_edit():
     frequent = {"ab": 9, "ba": 9, "aba": 5, "bab": 5, "abab": 4}
     for word in ("ababab", "bababaab", "aabbabab"):
