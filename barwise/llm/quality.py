@@ -3,14 +3,15 @@
 Labelled texts become counts of character-shape sequences and of words, the words weighted
 by how few texts hold them. A truncated singular value decomposition of each turns these into
 short vectors, in which form and wording weigh the same, and a new text takes the similarity-weighted
-vote of the labelled vectors closest to it.
+vote of the labelled vectors closest to it. A bounded number of vectors is kept; every other
+labelled text adds its vote to the one closest to it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from barwise.llm.ngram_join import rows_of
 from barwise.session import ship_library
 
 SHAPE_CELLS = 1024
@@ -98,12 +100,14 @@ def latent_space(counts: np.ndarray, axes: int) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Mean and axes of the latent space (half for shapes, half for words), the labelled vectors in it, and their labels."""
+    """Mean and axes of the latent space (half for shapes, half for words), the kept vectors in it,
+    and for each the mean label and the number of the labelled texts that vote there."""
 
     mean: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    votes: np.ndarray
     neighbours: int
 
     def project(self, counts: np.ndarray) -> np.ndarray:
@@ -111,9 +115,14 @@ class QualityModel:
         latent /= np.maximum(np.linalg.norm(latent, axis=2, keepdims=True), 1e-9) * np.sqrt(2)
         return latent.reshape(len(counts), self.axes.shape[1])
 
+    def closest(self, texts: list[str]) -> np.ndarray:
+        """The number of the kept vector closest to each text."""
+        blocks = [texts[at : at + BLOCK_ROWS] for at in range(0, len(texts), BLOCK_ROWS)]
+        return np.concatenate([(self.project(text_counts(block)) @ self.vectors.T).argmax(axis=1) for block in blocks])
+
     def score(self, texts: list[str]) -> np.ndarray:
         """The chance of label 1 for each text, by the votes of its nearest labelled texts."""
-        scores = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
+        scores = np.full(len(texts), np.average(self.labels, weights=self.votes) if len(self.labels) else 0.5)
         if len(self.labels) == 0:
             return scores
         near = min(self.neighbours, len(self.labels))
@@ -121,7 +130,7 @@ class QualityModel:
             block = texts[at : at + BLOCK_ROWS]
             cosines = self.project(text_counts(block)) @ self.vectors.T
             best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
-            weights = np.maximum(np.take_along_axis(cosines, best, axis=1), 0) ** 4 + 1e-9
+            weights = np.maximum(np.take_along_axis(cosines, best, axis=1), 0) ** 4 * self.votes[best].astype(np.float32) + 1e-9
             votes = (weights * self.labels[best]).sum(axis=1) / weights.sum(axis=1)
             written = np.array([bool(text) for text in block])
             scores[at : at + len(block)][written] = votes[written]
@@ -129,7 +138,10 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, axes: int = 48, neighbours: int = 25) -> QualityModel:
-    """Fit on at most ``max_labelled`` labelled documents, drawn by a hash of their ids.
+    """Fit on all labelled documents.
+
+    The latent space is that of at most ``max_labelled`` of them, drawn by a hash of their
+    ids, whose vectors are kept. Each of the others adds its label to the closest vector.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows with a null in either are left
     out, and an id labelled twice takes its higher label; a document that occurs twice is
@@ -151,7 +163,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
         labels = sample["quality"].to_numpy(np.float64)
         del sample["counts"]
         mean, both = latent_space(counts, axes)
-        blank = QualityModel(mean, both, np.zeros((0, 2 * axes), np.float32), labels, neighbours)
+        blank = QualityModel(mean, both, np.zeros((0, 2 * axes), np.float32), labels, np.ones(len(labels)), neighbours)
         blocks = [blank.project(counts[at : at + BLOCK_ROWS].astype(np.float32)) for at in range(0, len(counts), BLOCK_ROWS)]
         return pd.DataFrame({"mean": [mean.tobytes()], "axes": [both.tobytes()], "vectors": [np.concatenate(blocks).tobytes()], "labels": [labels.tobytes()]})
 
@@ -160,9 +172,30 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
     fitted = counted.groupBy().applyInPandas(fit, "mean binary, axes binary, vectors binary, labels binary").first()
     if fitted is None:
         nothing = np.zeros((0, 2 * axes), np.float32)
-        return QualityModel(np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 2 * axes), np.float32), nothing, np.zeros(0), neighbours)
+        return QualityModel(np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 2 * axes), np.float32), nothing, np.zeros(0), np.zeros(0), neighbours)
     mean, both, vectors = (np.frombuffer(fitted[name], np.float32) for name in ("mean", "axes", "vectors"))
-    return QualityModel(mean, both.reshape(FEATURES, -1), vectors.reshape(-1, 2 * axes), np.frombuffer(fitted["labels"], np.float64), neighbours)
+    labelled = np.frombuffer(fitted["labels"], np.float64)
+    model = QualityModel(mean, both.reshape(FEATURES, -1), vectors.reshape(-1, 2 * axes), labelled, np.ones(len(labelled)), neighbours)
+    others = known.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
+    return model if others.isEmpty() else _with_votes(model, docs, others)
+
+
+def _with_votes(model: QualityModel, docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model with the labels (doc_id, quality) of further documents added to their closest vectors."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "place": shared.value.closest(batch["text"].fillna("").tolist())})
+
+    # The texts stay where they are read; only their places meet the labels.
+    placed = rows_of(docs.select("doc_id", "text"), labels).mapInPandas(place, "doc_id bigint, place bigint").join(labels, "doc_id")
+    added = placed.groupBy("place").agg(F.sum("quality").alias("good"), F.count("*").alias("texts")).toPandas()
+    good, votes = model.labels * model.votes, model.votes.copy()
+    good[added["place"]] += added["good"]
+    votes[added["place"]] += added["texts"]
+    return replace(model, labels=good / votes, votes=votes)
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:

@@ -253,6 +253,14 @@ def test_quality_separates_held_out_texts(spark):
     assert min(scores[i] for i in range(60)) > 0.5 > max(scores[i] for i in range(60, 120)) and 0 < scores[120] < 1
 
 
+def test_labels_beyond_the_kept_vectors_vote_as_well(spark):
+    """Eight copies of one text: one is drawn, and only the labels of all eight tell that most are good."""
+    texts = spark.range(8).selectExpr("id doc_id", "'a plain sentence of words' text", "cast(id % 4 > 0 as int) quality")
+    model = quality.fit_quality(texts, texts.select("doc_id", "quality"), max_labelled=1)
+    assert model.votes.tolist() == [8] and model.labels.tolist() == [0.75]
+    assert model.score(["a plain sentence of words", ""]) == pytest.approx([0.75, 0.75])
+
+
 def test_quality_tells_texts_of_equal_shape_by_their_words(spark):
     """Made-up sentences: both kinds have words of five letters in the same places."""
     kinds = ["cheap bonus prize deals click money lucky spins".split(), "river stone house green field cloud water bread".split()]
